@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import finance, orders as order_ops
+from marketlens.operators import customers, finance, items, network, operations, quality
+from marketlens.operators import orders as order_ops
 from marketlens.sources.tables import Tables, current_orders, money_rows
 
 
@@ -148,3 +149,204 @@ def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     led = finance.order_ledger_compensated(_orders(t), _money(t), t.redemptions)
     return finance.filter_orders(led).select("order_id", "order_date")
+
+
+# --- complaints and cancellations ---------------------------------------------------------------
+
+
+def cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected, cancelled and failed orders of the lookback with reason and failure comment."""
+    t = _t(spark, data_dir)
+    return quality.cancelled_orders(_orders(t), t.order_details)
+
+
+def complaint_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose detail row is bad or ticketed, with check, cooking, rating and tags."""
+    t = _t(spark, data_dir)
+    return quality.complaint_orders(_orders(t), t.order_details).drop("failure_comment", "success_comment")
+
+
+def comment_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure comments with staff names, reasons and links removed."""
+    t = _t(spark, data_dir)
+    return quality.comment_redaction(t.order_details)
+
+
+def complaint_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable narrative per complaint order from redacted comments and decoded tags."""
+    t = _t(spark, data_dir)
+    return quality.complaint_narratives(quality.complaint_orders(_orders(t), t.order_details))
+
+
+# --- store operations ---------------------------------------------------------------------------
+
+
+def _ops_daily(t: Tables, days: int = 56) -> DataFrame:
+    return operations.ops_daily(t.store_days, days=days)
+
+
+def ops_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day: trailing availability, acceptance, photo coverage and best rating."""
+    return _ops_daily(_t(spark, data_dir))
+
+
+def ops_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's newest daily operations snapshot within the lookback."""
+    return operations.ops_latest(_ops_daily(_t(spark, data_dir)))
+
+
+def ops_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly operations from Monday snapshots, with the partner-level fallback to latest rows."""
+    t = _t(spark, data_dir)
+    return operations.ops_weekly(_ops_daily(t), t.stores)
+
+
+def _ops_effective(t: Tables) -> DataFrame:
+    daily = _ops_daily(t)
+    weekly = order_ops.weekly_store_kpis(_orders(t))
+    return operations.ops_effective(weekly, operations.ops_weekly(daily, t.stores), operations.ops_latest(daily))
+
+
+def ops_effective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each store-week with orders: the week's snapshot, else the store's latest whole row."""
+    return _ops_effective(_t(spark, data_dir)).drop("photo_coverage")
+
+
+def _network_ops(t: Tables) -> DataFrame:
+    return operations.network_ops(operations.ops_latest(_ops_daily(t)), t.stores)
+
+
+def network_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner: mean latest availability and acceptance, mean positive rating, verdicts."""
+    return _network_ops(_t(spark, data_dir))
+
+
+def _network_kpis(t: Tables, days: int = 56) -> DataFrame:
+    return network.network_kpis(order_ops.weekly_store_kpis(_orders(t), days=days), t.stores)
+
+
+def ops_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week with orders: mean availability and acceptance of weekly snapshots."""
+    t = _t(spark, data_dir)
+    return operations.ops_trend(_network_kpis(t), operations.ops_weekly(_ops_daily(t), t.stores))
+
+
+def availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day: availability percentage, minutes and hours online, and a band."""
+    return operations.availability_daily(_t(spark, data_dir).store_days)
+
+
+def availability_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store by weekday availability grid for the last full week, with mean and band."""
+    t = _t(spark, data_dir)
+    return operations.availability_matrix(operations.availability_daily(t.store_days), t.stores)
+
+
+def availability_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes of each store in the week of 2 February 2026, newest first."""
+    return operations.availability_events(_t(spark, data_dir).availability_log)
+
+
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline periods of each store from its status log, in event-time order."""
+    t = _t(spark, data_dir)
+    return operations.store_outages(operations.distinct_status_events(t.availability_log))
+
+
+# --- network roll-ups ---------------------------------------------------------------------------
+
+
+def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores shown in partner reports with display name, short name, city and order presence."""
+    t = _t(spark, data_dir)
+    o = _orders(t)
+    scoped = order_ops.scope_orders(o, states=["delivered"])
+    return network.store_directory(order_ops.weekly_store_kpis(o), scoped, t.stores)
+
+
+def period_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct weeks of each partner with previous week, latest flag and trading flag."""
+    t = _t(spark, data_dir)
+    o = _orders(t)
+    return network.period_axis(order_ops.weekly_store_kpis(o), order_ops.weekly_revenue(o), t.stores)
+
+
+def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week: orders, weighted check and cooking, bad rate, trading stores."""
+    return _network_kpis(_t(spark, data_dir))
+
+
+def _revenue_summary(t: Tables) -> DataFrame:
+    return network.revenue_summary(order_ops.weekly_revenue(_orders(t)), t.stores)
+
+
+def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week: store revenue rows ranked by net income plus a total row."""
+    return _revenue_summary(_t(spark, data_dir))
+
+
+def monthly_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly store KPIs over 364 days rolled up to reporting months."""
+    t = _t(spark, data_dir)
+    return network.monthly_store_kpis(order_ops.weekly_store_kpis(_orders(t), days=364))
+
+
+def monthly_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of weekly availability, acceptance and photo coverage over 364 days."""
+    t = _t(spark, data_dir)
+    return network.monthly_ops(operations.ops_weekly(_ops_daily(t, 364), t.stores))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly rounded revenue measures over 364 days summed per store and reporting month."""
+    t = _t(spark, data_dir)
+    return network.monthly_revenue(order_ops.weekly_revenue(_orders(t), days=364))
+
+
+def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of store KPIs against the partner's previous week with data."""
+    t = _t(spark, data_dir)
+    return network.period_change(order_ops.weekly_store_kpis(_orders(t)), t.stores)
+
+
+def _kpi_alerts(t: Tables) -> DataFrame:
+    return network.kpi_alerts(_network_kpis(t), _network_ops(t))
+
+
+def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week: order swing, availability and bad-rate alert flags."""
+    return _kpi_alerts(_t(spark, data_dir))
+
+
+def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores ranked by orders within partner weeks with change, operations and a total row."""
+    t = _t(spark, data_dir)
+    weekly = order_ops.weekly_store_kpis(_orders(t))
+    return network.store_scorecard(weekly, t.stores, _ops_effective(t))
+
+
+def top_items_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent basket items per store and week among delivered orders."""
+    t = _t(spark, data_dir)
+    return items.top_items_weekly(_orders(t), t.basket_items)
+
+
+def top_items_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly top ten items per store from weekly top-ten lists over 364 days."""
+    t = _t(spark, data_dir)
+    return items.top_items_monthly(items.top_items_weekly(_orders(t), t.basket_items, days=364))
+
+
+def _customer_mix(t: Tables) -> DataFrame:
+    return customers.customer_mix_weekly(_orders(t))
+
+
+def customer_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and week: distinct, new and returning customers, orders and frequency."""
+    return _customer_mix(_t(spark, data_dir))
+
+
+def network_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer mix summed per partner and week with frequency, returning share and change."""
+    t = _t(spark, data_dir)
+    return network.network_customers(_customer_mix(t), t.stores)
