@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers, finance, items, network, operations, quality
+from marketlens.operators import customers, finance, items, network, operations, promotions, quality
 from marketlens.operators import orders as order_ops
 from marketlens.sources.tables import Tables, current_orders, money_rows
 
@@ -350,3 +350,88 @@ def network_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer mix summed per partner and week with frequency, returning share and change."""
     t = _t(spark, data_dir)
     return network.network_customers(_customer_mix(t), t.stores)
+
+
+# --- promotions ---------------------------------------------------------------------------------
+
+
+def _promo_weekly(t: Tables) -> DataFrame:
+    return promotions.promo_weekly(_orders(t), t.redemptions)
+
+
+def promo_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, store and campaign: distinct delivered promo orders and summed amounts."""
+    return _promo_weekly(_t(spark, data_dir))
+
+
+def _promo_penetration(t: Tables) -> DataFrame:
+    return promotions.promo_penetration(_orders(t), t.redemptions, t.stores, _promo_weekly(t))
+
+
+def promo_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week: delivered orders with promotions, their share and summed amounts."""
+    return _promo_penetration(_t(spark, data_dir))
+
+
+def promo_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner, campaigns ranked by promo orders with share and main type."""
+    t = _t(spark, data_dir)
+    return promotions.promo_leaderboard(_promo_weekly(t), _orders(t), t.stores)
+
+
+def promo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct promotion name classified into kind, percent, payer split, cap or target."""
+    return promotions.promo_labels(_t(spark, data_dir).redemptions)
+
+
+def promo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw promotion names grouped under one normalised label."""
+    return promotions.promo_catalog(promotions.promo_labels(_t(spark, data_dir).redemptions))
+
+
+def _campaign_weekly(t: Tables) -> DataFrame:
+    return promotions.campaign_weekly(t.redemptions)
+
+
+def campaign_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, store and week over a year: redemptions and amounts with terms and label."""
+    return _campaign_weekly(_t(spark, data_dir))
+
+
+def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner, month and campaign: redemptions, spend, stores and payer, ranked."""
+    t = _t(spark, data_dir)
+    return promotions.campaign_summary(_campaign_weekly(t), t.stores)
+
+
+def campaign_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and week with orders over a year: campaign spend and redemptions, zero-filled."""
+    t = _t(spark, data_dir)
+    return promotions.campaign_spend_trend(_network_kpis(t, days=364), _campaign_weekly(t), t.stores)
+
+
+def budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and store: promotion spend against a 2500 monthly budget, plus partner totals."""
+    t = _t(spark, data_dir)
+    cw = _campaign_weekly(t)
+    return promotions.budget_utilisation(promotions.campaign_summary(cw, t.stores), cw, t.stores)
+
+
+def partner_week_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per partner and week: orders, bad rate, net income, promo share, customers, change."""
+    t = _t(spark, data_dir)
+    nk = _network_kpis(t)
+    net = _revenue_summary(t).where(F.col("store_id").isNull()).select("partner_id", "week_start", "net_income")
+    share = _promo_penetration(t).select("partner_id", "week_start", F.col("share").alias("promo_share"))
+    cust = network.network_customers(_customer_mix(t), t.stores).select(
+        "partner_id", "week_start", "unique_customers"
+    )
+    alerts = _kpi_alerts(t).select("partner_id", "week_start", "orders_change")
+    keys = ["partner_id", "week_start"]
+    return (
+        nk.select("partner_id", "week_start", "orders", "bad_rate")
+        .join(net, keys, "left")
+        .join(share, keys, "left")
+        .join(cust, keys, "left")
+        .join(alerts, keys, "left")
+    )
