@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import customers, finance, items, network, operations, promotions, quality
+from marketlens.operators import advertising, customers, finance, items, network, operations, promotions, quality
 from marketlens.operators import orders as order_ops
 from marketlens.sources.tables import Tables, current_orders, money_rows
 
@@ -435,3 +435,134 @@ def partner_week_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(cust, keys, "left")
         .join(alerts, keys, "left")
     )
+
+
+# --- paid listings ------------------------------------------------------------------------------
+
+
+class _Ads:
+    """The advertising inputs of one country, derived once per job."""
+
+    def __init__(self, t: Tables, country: str = advertising.DEFAULT_COUNTRY):
+        self.t = t
+        self.signups = advertising.ad_signups(t.ad_campaigns, t.stores, country)
+        self.advertisers = advertising.advertisers(t.stores, self.signups, country)
+        self.catalog = advertising.ad_campaign_catalog(t.ad_campaigns, t.stores, country)
+        self.billing = advertising.ad_billing(t.ad_charges, self.catalog, country)
+        self.status = advertising.ad_campaign_status(t.ad_campaigns)
+
+    @property
+    def attribution(self) -> DataFrame:
+        return advertising.ad_attribution_weekly(_orders(self.t), self.t.order_details, self.signups)
+
+    @property
+    def summary(self) -> DataFrame:
+        return advertising.advertiser_summary(self.advertisers, self.catalog, self.status, self.billing, self.attribution)
+
+    @property
+    def roas_weekly(self) -> DataFrame:
+        return advertising.ad_roas_weekly(self.attribution, self.billing)
+
+    @property
+    def proration(self) -> DataFrame:
+        return advertising.ad_billing_proration(self.billing, self.t.ad_campaigns)
+
+
+def ad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad campaign's pricing text parsed into a daily price and currency."""
+    return advertising.ad_prices(_t(spark, data_dir).ad_campaigns)
+
+
+def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's sales segment code from its segment and sub-segment texts."""
+    return advertising.store_segments(_t(spark, data_dir).stores)
+
+
+def advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores of the country that signed up for a paid listing in its cities, with facets."""
+    return _Ads(_t(spark, data_dir)).advertisers
+
+
+def ad_campaign_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ad campaign and placement link with store, dates, state, kind and price."""
+    return _Ads(_t(spark, data_dir)).catalog.drop("currency")
+
+
+def ad_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing sign-ups in the country's cities with campaign, interval, state and type."""
+    return _Ads(_t(spark, data_dir)).signups
+
+
+def ad_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges and free days per store, campaign and period with placement and daily price."""
+    return _Ads(_t(spark, data_dir)).billing.drop("period_start_ts", "period_end_ts")
+
+
+def ad_campaign_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's effective status from its last sign-up, state and end time."""
+    return _Ads(_t(spark, data_dir)).status
+
+
+def active_signup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups in state active per store, ignoring end dates."""
+    return advertising.active_signup_counts(_Ads(_t(spark, data_dir)).signups)
+
+
+def ad_attribution_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signed-up store and week over 180 days: delivered, sponsored, home and search orders."""
+    return _Ads(_t(spark, data_dir)).attribution
+
+
+def ad_roas_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser and week with orders: spend, sponsored GMV, ROAS and tier."""
+    return _Ads(_t(spark, data_dir)).roas_weekly
+
+
+def ad_billing_proration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected charge per billing row from sign-up overlap hours, beside the actual charge."""
+    return _Ads(_t(spark, data_dir)).proration.drop("period_id")
+
+
+def ad_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against actual ad charges per store and period, and per store overall."""
+    return advertising.ad_billing_reconciliation(_Ads(_t(spark, data_dir)).proration)
+
+
+def advertiser_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser: listings, active listings, spend, free days, sponsored orders, ROAS."""
+    return _Ads(_t(spark, data_dir)).summary
+
+
+def ad_placement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser: home-screen and search placement state (active, ended or none)."""
+    a = _Ads(_t(spark, data_dir))
+    return advertising.ad_placement_coverage(a.advertisers, a.catalog, a.status)
+
+
+def ad_portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertiser counts by city and zone, by city and overall with spend and facets."""
+    a = _Ads(_t(spark, data_dir))
+    return advertising.ad_portfolio_rollup(a.summary, a.advertisers)
+
+
+def ad_roas_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser over weeks overlapping 1 Nov 2025 – 11 Feb 2026: counts, GMV, spend, ROAS."""
+    a = _Ads(_t(spark, data_dir))
+    return advertising.ad_roas_totals(a.roas_weekly, a.attribution)
+
+
+def advertiser_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertisers ranked within city and zone by active listings, then name."""
+    a = _Ads(_t(spark, data_dir))
+    return advertising.advertiser_ranking(a.summary, a.advertisers)
+
+
+def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct filter values of the advertiser list, zones per city."""
+    return advertising.facet_values(_Ads(_t(spark, data_dir)).advertisers)
+
+
+def filter_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertisers whose name, id, brand or group contains "kitchen"."""
+    a = _Ads(_t(spark, data_dir))
+    return advertising.filter_advertisers(a.summary, a.advertisers)
