@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import advertising, customers, finance, items, network, operations, promotions, quality
+from marketlens.operators import advertising, cohorts, customers, finance, items, network, operations, promotions, quality, search
 from marketlens.operators import orders as order_ops
 from marketlens.sources.tables import Tables, current_orders, money_rows
 
@@ -566,3 +566,85 @@ def filter_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisers whose name, id, brand or group contains "kitchen"."""
     a = _Ads(_t(spark, data_dir))
     return advertising.filter_advertisers(a.summary, a.advertisers)
+
+
+# --- trait cohorts ------------------------------------------------------------------------------
+
+
+def _members(t: Tables) -> DataFrame:
+    return cohorts.cohort_members(t.stores)
+
+
+def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store memberships of traits 301–303 created since 2026-01-01 and not deleted."""
+    return _members(_t(spark, data_dir))
+
+
+def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chosen trait with its name and distinct member store count."""
+    t = _t(spark, data_dir)
+    return cohorts.cohort_sizes(spark, t.stores, _members(t))
+
+
+def cohort_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active or hidden RO store with its sorted cohort trait ids."""
+    t = _t(spark, data_dir)
+    return cohorts.cohort_stores(t.stores, _members(t))
+
+
+def _active_enrollments(t: Tables) -> DataFrame:
+    return cohorts.active_enrollments(t.promo_campaigns, _members(t))
+
+
+def active_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active promo enrollments of cohort stores that began within the last 28 days."""
+    return _active_enrollments(_t(spark, data_dir))
+
+
+def offer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct offers of active enrollments with recent campaigns' terms."""
+    t = _t(spark, data_dir)
+    return cohorts.offer_catalog(_active_enrollments(t), t.promo_campaigns)
+
+
+def distinct_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active enrollments collapsed to distinct store offers."""
+    return cohorts.distinct_enrollments(_active_enrollments(_t(spark, data_dir)))
+
+
+def deal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent redemptions at cohort stores for campaigns with active double-deal enrollments."""
+    t = _t(spark, data_dir)
+    return cohorts.deal_orders(t.redemptions, t.promo_campaigns, _members(t))
+
+
+# --- search demand ------------------------------------------------------------------------------
+
+
+class _Search:
+    def __init__(self, t: Tables):
+        self.brands = search.brand_terms(t.stores)
+        self.matches = search.match_brands(search.distinct_searches(t.search_log), self.brands)
+
+    @property
+    def quarterly(self) -> DataFrame:
+        return search.search_demand_quarterly(self.matches, self.brands)
+
+    def top_cities(self, k: int | None = 10) -> DataFrame:
+        return search.search_top_cities(self.matches, k)
+
+
+def search_demand_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and distinct searchers per brand and quarter, zero-filled, partial quarter marked."""
+    return _Search(_t(spark, data_dir)).quarterly
+
+
+def search_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, the ten cities with most matching searches as a percent of the leader."""
+    return _Search(_t(spark, data_dir)).top_cities()
+
+
+def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: total searches, peak quarter and top city."""
+    s = _Search(_t(spark, data_dir))
+    return search.search_highlights(s.quarterly, s.top_cities())
