@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import advertising, cohorts, customers, finance, items, network, operations, promotions, quality, search
+from marketlens.operators import advertising, cohorts, customers, estimates, forecast, risk, finance, items, network, operations, promotions, quality, search
 from marketlens.operators import orders as order_ops
+from marketlens.plans import chain_report, other_reports, sinks, store_report
+from marketlens.session import shared_root
+from marketlens.sources import ingest
 from marketlens.sources.tables import Tables, current_orders, money_rows
 
 
@@ -648,3 +651,128 @@ def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand: total searches, peak quarter and top city."""
     s = _Search(_t(spark, data_dir))
     return search.search_highlights(s.quarterly, s.top_cities())
+
+
+# --- estimates and models -----------------------------------------------------------------------
+
+
+def approx_weekly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per store and week over the whole order history."""
+    return estimates.approx_weekly_customers(_orders(_t(spark, data_dir)))
+
+
+def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of order value per store and month."""
+    return estimates.approx_check_quantiles(_orders(_t(spark, data_dir)))
+
+
+def approx_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised search queries holding at least 1% of their quarter's searches."""
+    return estimates.approx_top_queries(_t(spark, data_dir).search_log)
+
+
+def bad_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores for delivered orders of 2026-01-01 to 2026-02-11 from a model of earlier orders."""
+    return risk.bad_order_risk(_orders(_t(spark, data_dir)))
+
+
+def weekly_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each store's delivered orders for the next four weeks."""
+    return forecast.weekly_orders_forecast(_orders(_t(spark, data_dir)))
+
+
+# --- reports, extracts and ingest (these write under the session's shared folder) ---------------
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/marketlens/{name}"
+
+
+def store_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store over the 56-day window: orders, revenue, fees, net income, cancellations,
+    complaints and order-weighted check and cooking time."""
+    t = _t(spark, data_dir)
+    return store_report.store_window_totals(store_report.store_week_sheet(_orders(t), t.order_details))
+
+
+def single_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-store report for every store: writes documents, ledger, cancellation and complaint
+    lists, and returns the weekly sheet."""
+    t = _t(spark, data_dir)
+    return store_report.single_store_report(_orders(t), _money(t), t.order_details, _out(spark, "single_store_report"))
+
+
+def basic_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8-week chain report per partner (documents and extracts)."""
+    return chain_report.chain_report(_t(spark, data_dir), "basic", _out(spark, "basic_chain_report"))
+
+
+def extended_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain report without the running week, with promotions, customers and availability."""
+    return chain_report.chain_report(_t(spark, data_dir), "extended", _out(spark, "extended_chain_report"))
+
+
+def yearly_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 52-week chain report with monthly roll-ups, campaigns and budgets."""
+    return chain_report.chain_report(_t(spark, data_dir), "yearly", _out(spark, "yearly_chain_report"))
+
+
+def advertising_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid-listing report for RO: advertiser document and campaign, ROAS, billing extracts."""
+    return other_reports.advertising_report(_t(spark, data_dir), _out(spark, "advertising_report"))
+
+
+def promo_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trait-cohort export as one JSON-lines dataset of sections."""
+    return other_reports.promo_cohort_export(_t(spark, data_dir), _out(spark, "promo_cohort_export"))
+
+
+def search_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search-demand overview and per-brand pages."""
+    return other_reports.search_demand_report(_t(spark, data_dir), _out(spark, "search_demand_report"))
+
+
+LEDGER_EXTRACT_COLUMNS = [
+    "order_id", "partner_id", "month_start", "order_date", "food_revenue", "total_fee_gross", "refund", "net_income",
+]
+
+
+def ledger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered-order ledger over 364 days written one folder per partner and month, newest
+    first within each file; returns the rows read back from the files."""
+    t = _t(spark, data_dir)
+    led = finance.order_ledger(_orders(t), _money(t), days=364)
+    led = network.with_partner(led, t.stores, "left").withColumn("month_start", F.trunc("order_date", "month"))
+    ordered = led.select("order_id", "partner_id", "month_start", *[c for c in led.columns if c not in ("order_id", "partner_id", "month_start")])
+    path = sinks.publish(
+        ordered, _out(spark, "ledger_extract"), "ledger", partition_by=["partner_id", "month_start"],
+        sort_within=[F.col("order_date").desc(), F.col("order_id").desc()],
+    )
+    back = spark.read.parquet(path).withColumn("partner_id", F.col("partner_id").cast("bigint"))
+    return back.withColumn("month_start", F.col("month_start").cast("date")).select(*LEDGER_EXTRACT_COLUMNS)
+
+
+def order_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw order versions, quarantine bad rows, publish one current row per order."""
+    t = _t(spark, data_dir)
+    raw = ingest.read_raw(spark, t.path("order_facts"), "order_facts")
+    cur = ingest.order_facts_ingest(raw, _out(spark, "order_facts_ingest"))
+    return cur.select("order_id", "store_id", "order_date", "state", "updated_ts", "gmv", "refunded", "version_count")
+
+
+def search_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate searches, normalise query text and publish searches by day."""
+    t = _t(spark, data_dir)
+    out = ingest.search_log_ingest(ingest.read_raw(spark, t.path("search_log"), "search_log"), _out(spark, "search_log_ingest"))
+    return out.select("search_id", "search_ts", "search_date", "user_id", "city_name", "query_norm")
+
+
+def availability_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse resent status events and publish one row per distinct status change."""
+    t = _t(spark, data_dir)
+    raw = ingest.read_raw(spark, t.path("availability_log"), "availability_log")
+    out = ingest.availability_log_ingest(raw, _out(spark, "availability_log_ingest"))
+    return out.select(
+        "log_id", "store_id", "created_ts", "status", "is_online", "change_reason", "offline_reason", "received_ts",
+        "delay_seconds",
+    )
