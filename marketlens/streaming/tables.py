@@ -1,0 +1,58 @@
+"""Versioned result tables maintained from ``foreachBatch``.
+
+A micro-batch writes each changed table into a fresh folder and then appends one row per table
+to a commit log: ``(batch_id, table, path, mode)``. ``replace`` makes the folder the table's new
+version; ``append`` adds the folder as one more segment. A batch re-run after a stop finds its id
+in the log and does nothing, so no batch is applied twice, and a folder written by an attempt that
+stopped before its commit is never read. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "batch_id bigint, table string, path string, mode string"
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.log = f"{self.root}/_commits"
+
+    def _entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log)
+        except Exception:
+            return None
+
+    def committed(self, batch_id: int) -> bool:
+        e = self._entries()
+        return e is not None and not e.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def read(self, table: str) -> DataFrame:
+        schema = self.schemas[table]
+        e = self._entries()
+        rows = [] if e is None else e.where(F.col("table") == table).orderBy("batch_id").collect()
+        replaced = [r for r in rows if r["mode"] == "replace"]
+        if replaced:
+            return self.spark.read.schema(schema).parquet(replaced[-1]["path"])
+        paths = [r["path"] for r in rows if r["mode"] == "append"]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, batch_id: int, replace: dict[str, DataFrame] | None = None,
+               append: dict[str, DataFrame] | None = None) -> None:
+        entries = []
+        for mode, tables in (("replace", replace or {}), ("append", append or {})):
+            for name, df in tables.items():
+                path = f"{self.root}/{name}/b-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+                df.write.mode("errorifexists").parquet(path)
+                entries.append((int(batch_id), name, path, mode))
+        if entries:
+            self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
