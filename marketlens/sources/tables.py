@@ -7,7 +7,7 @@ Parquet reader. Each table may be a single Parquet file or a folder of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
@@ -110,15 +110,12 @@ def current_orders(order_facts: DataFrame) -> DataFrame:
     """One row per order: the version with the greatest ``updated_ts``.
 
     Rows equal in (order_id, updated_ts) are copies, so whichever of them wins is the same row.
-    ``max_by`` aggregates partially on the map side, so restated versions are reduced before the
-    shuffle on ``order_id``; that key is unique per order and cannot be skewed.
+    Written as "first row per order" so that Catalyst prunes the scan to the columns a query
+    uses, and inserts a partial per-order limit before the shuffle, which drops restated versions
+    on the map side. The key is unique per order and cannot be skewed.
     """
-    cols = [c for c in order_facts.columns]
-    return (
-        order_facts.groupBy("order_id")
-        .agg(F.max_by(F.struct(*cols), F.col("updated_ts")).alias("_v"))
-        .select("_v.*")
-    )
+    w = Window.partitionBy("order_id").orderBy(F.col("updated_ts").desc())
+    return order_facts.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def money_rows(order_money: DataFrame) -> DataFrame:
