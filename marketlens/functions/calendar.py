@@ -77,3 +77,36 @@ def window_dates(as_of: dt.date, days: int, drop_running_week: bool = False) ->
     if drop_running_week:
         hi = min(hi, monday_of(as_of) - dt.timedelta(days=1))
     return lo, hi
+
+
+# An ISO week label such as 2026-W6: four-digit ISO year, "-W", week number 1-53 without padding.
+WEEK_LABEL_PATTERN = r"^(\d{4})-W([1-9]|[1-4]\d|5[0-3])$"
+
+
+def week_monday_from_label(col: str | Column) -> Column:
+    """Monday of an ISO week label (``2026-W6``); NULL for a malformed label. The ISO week 1 holds
+    4 January, so its Monday is the Monday of that date's week."""
+    c = _c(col)
+    ok = c.rlike(WEEK_LABEL_PATTERN)
+    year = F.regexp_extract(c, WEEK_LABEL_PATTERN, 1).try_cast("int")
+    week = F.regexp_extract(c, WEEK_LABEL_PATTERN, 2).try_cast("int")
+    monday = F.date_add(F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week"), (week - 1) * 7)
+    return F.when(ok & (week_label(monday) == c), monday)
+
+
+def with_calendar(df, col: str, prefix: str = "") -> "DataFrame":
+    """Add the ISO week's Monday, Sunday, label and reporting month for a date column or an ISO
+    week label column (chosen by the column's type)."""
+    from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+        monday = week_start(F.to_date(col))
+    else:
+        monday = week_monday_from_label(col)
+    return (
+        df.withColumn(f"{prefix}week_start", monday)
+        .withColumn(f"{prefix}week_end", F.date_add(F.col(f"{prefix}week_start"), 6))
+        .withColumn(f"{prefix}week_label", week_label(F.col(f"{prefix}week_start")))
+        .withColumn(f"{prefix}report_month", report_month(F.col(f"{prefix}week_start")))
+    )

@@ -334,6 +334,19 @@ def ad_portfolio_rollup(summary: DataFrame, advertisers_df: DataFrame) -> DataFr
     return cz.unionByName(c).unionByName(o)
 
 
+def filter_overlapping(
+    df: DataFrame, start: str, end: str, lo: dt.date | None, hi: dt.date | None
+) -> DataFrame:
+    """Rows whose interval ``[start, end]`` overlaps ``[lo, hi]``; a missing bound is open, and a
+    NULL start or end counts as open on that side."""
+    cond = F.lit(True)
+    if hi is not None:
+        cond = cond & (F.col(start).isNull() | (F.col(start) <= F.lit(hi)))
+    if lo is not None:
+        cond = cond & (F.col(end).isNull() | (F.col(end) >= F.lit(lo)))
+    return df.where(cond)
+
+
 def ad_roas_totals(
     roas_weekly: DataFrame,
     attribution: DataFrame,
@@ -343,12 +356,8 @@ def ad_roas_totals(
     """Per advertiser over weeks overlapping ``[lo, hi]``: order counts, GMV, spend and ROAS as a
     ratio of sums."""
     j = roas_weekly.select("store_id", "week_start", "spend").join(attribution, ["store_id", "week_start"], "inner")
-    cond = F.lit(True)
-    if hi is not None:
-        cond = cond & (F.col("week_start") <= F.lit(hi))
-    if lo is not None:
-        cond = cond & (F.date_add("week_start", 6) >= F.lit(lo))
-    g = j.where(cond).groupBy("store_id").agg(
+    j = filter_overlapping(j.withColumn("_week_end", F.date_add("week_start", 6)), "week_start", "_week_end", lo, hi)
+    g = j.groupBy("store_id").agg(
         *[F.sum(c).alias(c) for c in ["orders", "sponsored_orders", "home_orders", "search_orders"]],
         F.sum("gmv").cast("decimal(38,0)").alias("gmv"),
         F.sum("sponsored_gmv").cast("decimal(38,0)").alias("sponsored_gmv"),

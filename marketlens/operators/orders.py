@@ -22,15 +22,19 @@ def scope_orders(
     days: int | None = 56,
     states: list[str] | None = None,
     drop_running_week: bool = False,
+    roster: DataFrame | None = None,
 ) -> DataFrame:
     """Orders dated in ``[as_of - days, as_of]`` (no lower bound when ``days`` is None), optionally
-    only some states and only dates before the Monday of as_of's week."""
+    only some states, only dates before the Monday of as_of's week, and only the stores listed in
+    ``roster`` (a DataFrame with ``store_id``; a semi join, so it never multiplies orders)."""
     lo, hi = window_dates(as_of, days if days is not None else 0, drop_running_week)
     if days is None:
         lo = None
     out = orders.where(in_range("order_date", lo, hi))
     if states is not None:
         out = out.where(F.col("state").isin(states))
+    if roster is not None:
+        out = out.join(roster.select("store_id"), "store_id", "left_semi")
     return out.withColumn("week_start", week_start("order_date"))
 
 
