@@ -43,19 +43,27 @@ def _per_partner_counts(df: DataFrame, stores: DataFrame, name: str) -> DataFram
 
 
 def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Compute, write and return one JSON document per partner for the chosen preset."""
+    """Compute, write and return the JSON documents of the chosen preset: one per partner and
+    period (week or month), plus one per partner for partner-level sections (period NULL)."""
     cfg = PRESETS[preset]
     days, drop = cfg["days"], cfg["drop_running_week"]
     stores = t.stores
     orders = current_orders(t.order_facts).persist(StorageLevel.MEMORY_AND_DISK)
     money = money_rows(t.order_money)
     details = t.order_details
-    weekly = order_ops.weekly_store_kpis(orders, as_of, days, drop_running_week=drop)
-    revenue = order_ops.weekly_revenue(orders, as_of, days)
-    daily = operations.ops_daily(t.store_days, as_of, days)
-    latest = operations.ops_latest(daily)
-    ops_weekly = operations.ops_weekly(daily, stores)
-    nk = network.network_kpis(weekly, stores)
+    # Small aggregates that several sections read are computed once and kept for this report.
+    shared: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        shared.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return shared[-1]
+
+    weekly = keep(order_ops.weekly_store_kpis(orders, as_of, days, drop_running_week=drop))
+    revenue = keep(order_ops.weekly_revenue(orders, as_of, days))
+    daily = keep(operations.ops_daily(t.store_days, as_of, days))
+    latest = keep(operations.ops_latest(daily))
+    ops_weekly = keep(operations.ops_weekly(daily, stores))
+    nk = keep(network.network_kpis(weekly, stores))
     nops = operations.network_ops(latest, stores)
     effective = operations.ops_effective(weekly, ops_weekly, latest)
     sections: dict[str, DataFrame] = {
@@ -89,8 +97,8 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
         order["promo_leaderboard"] = ["rank"]
         order["availability"] = ["store_id"]
     if preset == "yearly":
-        cw = promotions.campaign_weekly(t.redemptions, as_of, days)
-        summary = promotions.campaign_summary(cw, stores)
+        cw = keep(promotions.campaign_weekly(t.redemptions, as_of, days))
+        summary = keep(promotions.campaign_summary(cw, stores))
         sections["monthly_kpis"] = network.with_partner(network.monthly_store_kpis(weekly), stores)
         sections["monthly_ops"] = network.with_partner(network.monthly_ops(ops_weekly), stores)
         sections["monthly_revenue"] = network.with_partner(network.monthly_revenue(revenue), stores)
@@ -102,12 +110,26 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
         )
         for k in ["monthly_kpis", "monthly_ops", "monthly_revenue", "campaigns", "budgets", "top_items_monthly"]:
             order[k] = ["month_start"]
-    docs = sinks.to_documents(sections, ["partner_id"], order)
+    docs = sinks.to_documents({k: _with_period(v) for k, v in sections.items()}, ["partner_id", "period"], order)
     docs = docs.withColumn("preset", F.lit(preset)).withColumn("as_of", F.lit(as_of))
     path = sinks.publish(docs, out_base, "documents", partition_by=["partner_id"], fmt="json")
     _write_extracts(t, preset, orders, money, details, out_base, as_of, days)
+    for df in shared:
+        df.unpersist()
     orders.unpersist()
-    return t.spark.read.schema("preset string, as_of date, document string, partner_id bigint").json(path)
+    return t.spark.read.schema(
+        "period date, preset string, as_of date, document string, partner_id bigint"
+    ).json(path)
+
+
+def _with_period(df: DataFrame) -> DataFrame:
+    """Key each section by its period (week, else month; NULL for partner-level sections) so a
+    document holds one partner's period, and its size is bounded by the partner's stores rather
+    than by the length of the history."""
+    for c in ("week_start", "month_start"):
+        if c in df.columns:
+            return df.withColumn("period", F.col(c))
+    return df.withColumn("period", F.lit(None).cast("date"))
 
 
 def _write_extracts(t, preset, orders, money, details, out_base, as_of, days) -> None:
