@@ -2,8 +2,9 @@
 
 Rows arrive in receive order, up to ``lateness`` after their event time, and some are resent.
 Resent events are dropped with watermark-bounded deduplication; each micro-batch appends its new
-distinct events as a segment and recomputes the outages of the stores it touched from their
-events in event-time order, so a late event that splits or merges outages is reflected exactly.
+distinct events as a segment and recomputes, for each store it touched, the outages after the
+store's last online event before the earliest new event, so a late event that splits or merges
+outages is reflected exactly while finished history is left alone.
 """
 
 from __future__ import annotations
@@ -62,11 +63,29 @@ def run_store_outages_stream(
             tables.commit(batch_id, append={"events": new})
             new.unpersist()
             return
-        touched = new.select("store_id").distinct()
-        events = known.unionByName(new).join(touched, "store_id", "left_semi")
+        # Outages that ended by a store's last online event preceding its earliest new event
+        # cannot change: only events after that event are re-read and only later outages are
+        # replaced. Late data is at most days old, so the re-read span stays short.
+        key = F.struct("created_ts", "log_id")
+        earliest = new.groupBy("store_id").agg(F.min(key).alias("_first_new"))
+        online_before = (
+            known.where(F.col("status") == "active")
+            .join(earliest, "store_id", "inner")
+            .where(key < F.col("_first_new"))
+            .groupBy("store_id")
+            .agg(F.max(key).alias("_boundary"))
+        )
+        bounds = earliest.join(online_before, "store_id", "left").select("store_id", "_boundary")
+        after = F.col("_boundary").isNull() | (key > F.col("_boundary"))
+        events = known.unionByName(new).join(bounds, "store_id", "inner").where(after).drop("_boundary")
         recomputed = store_outages(events)
-        kept = tables.read("outages").join(touched, "store_id", "left_anti")
-        tables.commit(batch_id, replace={"outages": kept.unionByName(recomputed)}, append={"events": new})
+        current = tables.read("outages")
+        kept = current.join(bounds, "store_id", "inner").where(
+            F.col("end_ts").isNotNull() & (F.col("end_ts") <= F.col("_boundary.created_ts"))
+        ).drop("_boundary")
+        untouched = current.join(bounds, "store_id", "left_anti")
+        replaced = untouched.unionByName(kept).unionByName(recomputed)
+        tables.commit(batch_id, replace={"outages": replaced}, append={"events": new})
         new.unpersist()
 
     query = (
