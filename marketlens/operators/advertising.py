@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, week_start
-from marketlens.functions.numeric import r, ratio
+from marketlens.functions.calendar import DEFAULT_AS_OF, week_start
+from marketlens.functions.numeric import r
 from marketlens.operators.orders import scope_orders
 from marketlens.sources.tables import flag
 
