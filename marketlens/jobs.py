@@ -16,15 +16,29 @@ from marketlens.operators import orders as order_ops
 from marketlens.plans import chain_report, other_reports, sinks, store_report
 from marketlens.session import shared_root
 from marketlens.sources import ingest
-from marketlens.sources.tables import Tables, current_orders, money_rows
+from marketlens.sources.tables import SCHEMAS, Tables, current_orders, money_rows
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+CURRENT_ORDERS_SETTING = "marketlens.orders.current"
+
+
 def _orders(t: Tables) -> DataFrame:
-    return current_orders(t.order_facts)
+    """Current order versions. When the session names a published current-orders table (the
+    output of ``order_facts_ingest``, partitioned by order date) in ``marketlens.orders.current``,
+    it is read directly: date filters then prune partitions and no job deduplicates versions
+    again. Otherwise the raw versions are reduced here, once per job."""
+    if "_current_orders" not in t._cache:
+        published = t.spark.conf.get(CURRENT_ORDERS_SETTING, None)
+        if published:
+            cols = [c.split(" ")[0] for c in SCHEMAS["order_facts"].split(", ")]
+            t._cache["_current_orders"] = t.spark.read.parquet(published).select(*cols)
+        else:
+            t._cache["_current_orders"] = current_orders(t.order_facts)
+    return t._cache["_current_orders"]
 
 
 def _money(t: Tables) -> DataFrame:
