@@ -265,6 +265,12 @@ def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.store_outages(operations.distinct_status_events(t.availability_log))
 
 
+def outage_minutes_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline minutes per store and ISO week from the status log, outages split at week ends."""
+    t = _t(spark, data_dir)
+    return operations.outage_minutes_weekly(operations.store_outages(operations.distinct_status_events(t.availability_log)))
+
+
 # --- network roll-ups ---------------------------------------------------------------------------
 
 

@@ -224,3 +224,29 @@ def store_outages(events: DataFrame) -> DataFrame:
         F.col("_first.offline_reason").alias("first_reason"),
         "events",
     )
+
+
+def outage_minutes_weekly(outages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Offline minutes per store and ISO week, each outage split at week boundaries.
+
+    An outage still open counts up to the end of ``as_of``. Each outage is expanded only into the
+    weeks it spans (a generator on its own row), so the work follows the outages' length, and the
+    per-week pieces are summed with map-side combining.
+    """
+    end_of_day = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    o = outages.select(
+        "store_id", "start_ts",
+        F.coalesce(F.col("end_ts"), F.lit(end_of_day).cast("timestamp_ntz")).alias("_end"),
+    ).where(F.col("_end") > F.col("start_ts"))
+    weeks = F.sequence(week_start(F.to_date("start_ts")), week_start(F.to_date("_end")), F.expr("INTERVAL 7 DAYS"))
+    pieces = o.select("store_id", "start_ts", "_end", F.explode(weeks).alias("week_start"))
+    lo = F.greatest(F.col("start_ts"), F.col("week_start").cast("timestamp_ntz"))
+    hi = F.least(F.col("_end"), F.date_add("week_start", 7).cast("timestamp_ntz"))
+    micros = F.unix_micros(hi.cast("timestamp")) - F.unix_micros(lo.cast("timestamp"))
+    g = pieces.where(hi > lo).groupBy("store_id", "week_start").agg(
+        F.sum(micros).alias("_micros"), F.count(F.lit(1)).alias("outages")
+    )
+    return g.select(
+        "store_id", "week_start", "outages",
+        F.round(F.col("_micros") / 60_000_000.0, 1).alias("offline_minutes"),
+    )

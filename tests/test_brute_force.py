@@ -87,3 +87,34 @@ def test_search_highlights_example(spark):
     top = spark.createDataFrame([], "brand string, rank int, city string, searches bigint")
     row = search.search_highlights(q, top).first()
     assert (row.total, row.peak_quarter, row.peak_searches, row.top_city) == (134, dt.date(2025, 4, 1), 25, None)
+
+
+def test_outage_minutes_split_at_week_ends(spark):
+    t = dt.datetime
+    outages = spark.createDataFrame(
+        [(1, t(2026, 2, 1, 23, 0), t(2026, 2, 2, 1, 0)),   # Sunday night into Monday
+         (1, t(2026, 2, 3, 10, 0), t(2026, 2, 3, 10, 30)),
+         (2, t(2026, 2, 11, 12, 0), None)],                # still open at as_of
+        "store_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz",
+    )
+    got = {(r.store_id, r.week_start): (r.outages, r.offline_minutes)
+           for r in operations.outage_minutes_weekly(outages).collect()}
+    assert got == {
+        (1, dt.date(2026, 1, 26)): (1, 60.0),
+        (1, dt.date(2026, 2, 2)): (2, 90.0),
+        (2, dt.date(2026, 2, 9)): (1, 720.0),
+    }
+
+
+def test_outage_minutes_total_equals_outage_lengths(spark, sf001):
+    log = Tables(spark, sf001).availability_log
+    outages = operations.store_outages(operations.distinct_status_events(log))
+    weekly = operations.outage_minutes_weekly(outages)
+    closed = outages.where("end_ts IS NOT NULL").selectExpr(
+        "sum(unix_micros(cast(end_ts AS timestamp)) - unix_micros(cast(start_ts AS timestamp))) / 60000000.0 AS m"
+    ).first().m
+    open_part = outages.where("end_ts IS NULL").selectExpr(
+        "sum(unix_micros(TIMESTAMP'2026-02-12 00:00:00') - unix_micros(cast(start_ts AS timestamp))) / 60000000.0 AS m"
+    ).first().m or 0
+    total = weekly.selectExpr("sum(offline_minutes) AS m").first().m
+    assert abs(float(total) - float(closed + open_part)) < 0.1 * weekly.count() + 1e-6
