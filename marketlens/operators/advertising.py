@@ -376,17 +376,26 @@ def advertiser_ranking(summary: DataFrame, advertisers_df: DataFrame) -> DataFra
 FACETS = [("city", "city_name"), ("manager", "manager"), ("segment", "segment_code"), ("brand", "brand"), ("group", "group_name")]
 
 
+def distinct_facets(df: DataFrame, facets: list[tuple[str, str]], parents: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Distinct known (non-NULL, non-empty) values of several facet columns as (facet, parent,
+    value) rows. ``parents`` maps a facet name to (value column, parent column) for facets listed
+    under a parent value, such as zones per city. One pass over ``df`` unpivots every facet."""
+    items = [F.struct(F.lit(f).alias("facet"), F.lit(None).cast("string").alias("parent"), F.col(c).cast("string").alias("value"))
+             for f, c in facets]
+    items += [F.struct(F.lit(f).alias("facet"), F.col(p).cast("string").alias("parent"), F.col(c).cast("string").alias("value"))
+              for f, (c, p) in (parents or {}).items()]
+    rows = df.select(F.explode(F.array(*items)).alias("_f")).select("_f.*")
+    return rows.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+
+
+def date_bounds(df: DataFrame, col: str) -> DataFrame:
+    """First and last value of a date facet."""
+    return df.agg(F.min(col).alias("first"), F.max(col).alias("last"))
+
+
 def facet_values(advertisers_df: DataFrame) -> DataFrame:
     """Distinct known values of each advertiser facet; zones come with the city they occur in."""
-    plain = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("facet"), F.col(c).alias("value")) for f, c in FACETS])
-    )
-    rows = advertisers_df.select(plain.alias("_f")).select(
-        "_f.facet", F.lit(None).cast("string").alias("parent"), "_f.value"
-    )
-    zones = advertisers_df.select(F.lit("zone").alias("facet"), F.col("city_name").alias("parent"), F.col("zone").alias("value"))
-    out = rows.unionByName(zones)
-    return out.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+    return distinct_facets(advertisers_df, FACETS, {"zone": ("zone", "city_name")})
 
 
 FACET_COLUMNS = dict(FACETS + [("zone", "zone")])

@@ -63,3 +63,17 @@ def test_filter_overlapping(spark):
     got = {r.id for r in filter_overlapping(df, "s", "e", dt.date(2026, 1, 5), dt.date(2026, 1, 20)).collect()}
     assert got == {1}
     assert {r.id for r in filter_overlapping(df, "s", "e", None, None).collect()} == {1, 2, 3}
+
+
+def test_distinct_facets_and_date_bounds(spark):
+    from marketlens.operators.advertising import date_bounds, distinct_facets
+
+    df = spark.createDataFrame(
+        [("A", "z1", "m", dt.date(2026, 1, 3)), ("A", "z2", "", dt.date(2026, 1, 1)), ("B", "z1", None, None)],
+        "city string, zone string, manager string, d date",
+    )
+    got = {tuple(r) for r in distinct_facets(df, [("city", "city"), ("manager", "manager")], {"zone": ("zone", "city")}).collect()}
+    assert got == {("city", None, "A"), ("city", None, "B"), ("manager", None, "m"),
+                   ("zone", "A", "z1"), ("zone", "A", "z2"), ("zone", "B", "z1")}
+    b = date_bounds(df, "d").first()
+    assert (b["first"], b["last"]) == (dt.date(2026, 1, 1), dt.date(2026, 1, 3))
