@@ -209,7 +209,8 @@ def ad_billing_proration(billing: DataFrame, ad_campaigns: DataFrame) -> DataFra
     camp = ad_campaigns.select(
         "campaign_id", F.col("start_ts").alias("_c_start"), F.col("end_ts").alias("_c_end"), "signups"
     )
-    j = billing.join(camp, "campaign_id", "inner")
+    # A known campaign is one the catalog has: its billing rows carry a placement.
+    j = billing.where(F.col("placement").isNotNull()).join(camp, "campaign_id", "inner")
     mine = F.filter("signups", lambda s: s["store_id"] == F.col("store_id"))
     last = F.array_max(F.transform(mine, lambda s: F.struct(s["start_ts"], s["signup_id"], s["end_ts"])))
     j = j.withColumn("_s", last)
