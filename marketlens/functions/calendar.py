@@ -110,3 +110,17 @@ def with_calendar(df, col: str, prefix: str = "") -> "DataFrame":
         .withColumn(f"{prefix}week_label", week_label(F.col(f"{prefix}week_start")))
         .withColumn(f"{prefix}report_month", report_month(F.col(f"{prefix}week_start")))
     )
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` for zone-less timestamps, independent of the session
+    time zone (no daylight-saving shifts)."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+
+
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal. (A Python datetime literal would become a zoned timestamp
+    and shift with the session time zone when compared with zone-less columns.)"""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF, week_start
+from marketlens.functions.calendar import DEFAULT_AS_OF, micros_between, ntz, week_start
 from marketlens.functions.numeric import r
 from marketlens.operators.orders import scope_orders
 from marketlens.sources.tables import flag
@@ -126,7 +126,7 @@ def ad_campaign_status(ad_campaigns: DataFrame, now: dt.datetime = DEFAULT_NOW)
     last = F.array_max(
         F.transform("signups", lambda s: F.struct(s["store_id"], s["start_ts"], s["signup_id"], s["state"]))
     )
-    ended = F.coalesce(F.col("end_ts") < F.lit(now), F.lit(False))
+    ended = F.coalesce(F.col("end_ts") < ntz(now), F.lit(False))
     st = F.col("_last.state")
     status = (
         F.when(st == "disabled", "disabled")
@@ -195,8 +195,7 @@ def ad_roas_weekly(attribution: DataFrame, billing: DataFrame) -> DataFrame:
 
 
 def _hours_between(a: Column, b: Column) -> Column:
-    micros = F.unix_micros(b.cast("timestamp")) - F.unix_micros(a.cast("timestamp"))
-    return (micros / 3.6e9).cast("double")
+    return (micros_between(a, b) / 3.6e9).cast("double")
 
 
 def ad_billing_proration(billing: DataFrame, ad_campaigns: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, lookback, monday_of, week_start
+from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, lookback, micros_between, monday_of, ntz, week_start
 from marketlens.functions.numeric import r, z
 
 OPS_VALUES = ["availability", "acceptance", "photo_coverage", "rating"]
@@ -213,9 +213,7 @@ def store_outages(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
     )
     start = F.col("_first.created_ts")
-    minutes = F.floor(
-        (F.unix_micros(F.col("end_ts").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 60_000_000
-    ).cast("bigint")
+    minutes = F.floor(micros_between(start, "end_ts") / 60_000_000).cast("bigint")
     return runs.select(
         "store_id",
         start.alias("start_ts"),
@@ -233,16 +231,15 @@ def outage_minutes_weekly(outages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
     weeks it spans (a generator on its own row), so the work follows the outages' length, and the
     per-week pieces are summed with map-side combining.
     """
-    end_of_day = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
     o = outages.select(
         "store_id", "start_ts",
-        F.coalesce(F.col("end_ts"), F.lit(end_of_day).cast("timestamp_ntz")).alias("_end"),
+        F.coalesce(F.col("end_ts"), ntz(as_of + dt.timedelta(days=1))).alias("_end"),
     ).where(F.col("_end") > F.col("start_ts"))
     weeks = F.sequence(week_start(F.to_date("start_ts")), week_start(F.to_date("_end")), F.expr("INTERVAL 7 DAYS"))
     pieces = o.select("store_id", "start_ts", "_end", F.explode(weeks).alias("week_start"))
     lo = F.greatest(F.col("start_ts"), F.col("week_start").cast("timestamp_ntz"))
     hi = F.least(F.col("_end"), F.date_add("week_start", 7).cast("timestamp_ntz"))
-    micros = F.unix_micros(hi.cast("timestamp")) - F.unix_micros(lo.cast("timestamp"))
+    micros = micros_between(lo, hi)
     g = pieces.where(hi > lo).groupBy("store_id", "week_start").agg(
         F.sum(micros).alias("_micros"), F.count(F.lit(1)).alias("outages")
     )

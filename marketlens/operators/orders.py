@@ -11,7 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, report_month, week_label, week_start, window_dates
+from marketlens.functions.calendar import (
+    DEFAULT_AS_OF,
+    in_range,
+    micros_between,
+    report_month,
+    week_label,
+    week_start,
+    window_dates,
+)
 from marketlens.functions.numeric import VAT, r, z
 from marketlens.sources.tables import flag
 
@@ -141,9 +149,7 @@ def order_restatements(order_facts: DataFrame) -> DataFrame:
         F.col("final.state").alias("final_state"),
         F.col("first.refunded").alias("first_refunded"),
         F.col("final.refunded").alias("final_refunded"),
-        ((F.unix_micros(F.col("t1").cast("timestamp")) - F.unix_micros(F.col("t0").cast("timestamp"))) / 3.6e9)
-        .cast("double")
-        .alias("delay_hours"),
+        (micros_between("t0", "t1") / 3.6e9).cast("double").alias("delay_hours"),
     )
 
 

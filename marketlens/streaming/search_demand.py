@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF
+from marketlens.functions.calendar import DEFAULT_AS_OF, ntz
 from marketlens.operators.search import demand_counts, demand_from_counts, match_brands
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming.tables import VersionedTables
@@ -33,8 +33,7 @@ def run_search_demand_stream(
     reader = spark.readStream.schema(SCHEMAS["search_log"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    searches = reader.parquet(source_dir).where(F.col("search_ts") < F.lit(end))
+    searches = reader.parquet(source_dir).where(F.col("search_ts") < ntz(as_of + dt.timedelta(days=1)))
     event_time = searches.withColumn("_event_ts", F.col("search_ts").cast("timestamp"))
     distinct = event_time.withWatermark("_event_ts", duplicate_window).dropDuplicatesWithinWatermark(["search_id"])
     tables = VersionedTables(spark, f"{work_dir}/tables", {"counts": COUNT_SCHEMA})
