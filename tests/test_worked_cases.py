@@ -158,12 +158,13 @@ def test_proration_example(spark):
     camps = table(spark, "ad_campaigns", [{"campaign_id": 1, "store_id": 5, "start_ts": dt.datetime(2025, 1, 1),
                                            "signups": su, "placements": []}])
     billing = spark.createDataFrame(
-        [(10, 5, 1, 100, dt.date(2026, 1, 5), dt.date(2026, 1, 12), Decimal("300"), Decimal(50))],
+        [(10, 5, 1, 100, dt.date(2026, 1, 5), dt.date(2026, 1, 12), Decimal("300"), Decimal(50), "search"),
+         (11, 5, 1, 101, dt.date(2026, 1, 5), dt.date(2026, 1, 12), Decimal("300"), None, None)],
         "charge_id bigint, store_id bigint, campaign_id bigint, period_id bigint, period_start date, period_end date, "
-        "charge decimal(18,4), price decimal(18,4)",
+        "charge decimal(18,4), price decimal(18,4), placement string",
     )
-    row = advertising.ad_billing_proration(billing, camps).first()
-    assert (row.hours, row.days, row.expected) == (132.0, 5.5, 275.0)
+    rows = advertising.ad_billing_proration(billing, camps).collect()
+    assert [(r.charge_id, r.hours, r.days, r.expected) for r in rows] == [(10, 132.0, 5.5, 275.0)]
 
 
 def test_roas_examples(spark):
