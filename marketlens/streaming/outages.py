@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.operations import EVENT_KEY, store_outages
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.tables import VersionedTables
+from marketlens.streaming.tables import VersionedTables, compacted
 
 EVENT_SCHEMA = (
     "store_id bigint, created_ts timestamp_ntz, status string, change_reason string, offline_reason string, "
@@ -39,6 +39,7 @@ def run_store_outages_stream(
     work_dir: str,
     files_per_batch: int | None = 1,
     lateness: str = "11 days",
+    compact_every: int = 20,
 ) -> DataFrame:
     """Process the status-log files in ``source_dir`` as a stream and return the outage table."""
     reader = spark.readStream.schema(SCHEMAS["availability_log"])
@@ -60,7 +61,7 @@ def run_store_outages_stream(
         )
         new = first.join(known, _same_event(first, known), "left_anti").persist()
         if new.isEmpty():
-            tables.commit(batch_id, append={"events": new})
+            tables.commit(batch_id, replace=compacted(tables, "events", compact_every), append={"events": new})
             new.unpersist()
             return
         # Outages that ended by a store's last online event preceding its earliest new event
@@ -85,7 +86,9 @@ def run_store_outages_stream(
         ).drop("_boundary")
         untouched = current.join(bounds, "store_id", "left_anti")
         replaced = untouched.unionByName(kept).unionByName(recomputed)
-        tables.commit(batch_id, replace={"outages": replaced}, append={"events": new})
+        tables.commit(
+            batch_id, replace={"outages": replaced, **compacted(tables, "events", compact_every)}, append={"events": new}
+        )
         new.unpersist()
 
     query = (

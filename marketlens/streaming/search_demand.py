@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.calendar import DEFAULT_AS_OF, ntz
 from marketlens.operators.search import demand_counts, demand_from_counts, match_brands
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.tables import VersionedTables
+from marketlens.streaming.tables import VersionedTables, compacted
 
 COUNT_SCHEMA = "brand string, quarter_start date, user_id bigint, searches bigint"
 
@@ -28,6 +28,7 @@ def run_search_demand_stream(
     as_of: dt.date = DEFAULT_AS_OF,
     files_per_batch: int | None = 1,
     duplicate_window: str = "1 day",
+    compact_every: int = 20,
 ) -> DataFrame:
     """Process the search files in ``source_dir`` as a stream and return quarterly brand demand."""
     reader = spark.readStream.schema(SCHEMAS["search_log"])
@@ -42,7 +43,7 @@ def run_search_demand_stream(
         if tables.committed(batch_id):
             return
         counts = demand_counts(match_brands(batch.drop("_event_ts"), brands)).select("brand", "quarter_start", "user_id", "searches")
-        tables.commit(batch_id, append={"counts": counts})
+        tables.commit(batch_id, replace=compacted(tables, "counts", compact_every), append={"counts": counts})
 
     query = (
         distinct.writeStream.foreachBatch(apply)

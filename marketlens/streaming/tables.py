@@ -35,19 +35,34 @@ class VersionedTables:
         return e is not None and not e.where(F.col("batch_id") == batch_id).isEmpty()
 
     def read(self, table: str) -> DataFrame:
+        """The table as of the last commit: its latest ``replace`` version plus every ``append``
+        segment committed with it or after it (a batch that compacts a table writes the version it
+        started from and appends its own rows)."""
         schema = self.schemas[table]
         e = self._entries()
         rows = [] if e is None else e.where(F.col("table") == table).orderBy("batch_id").collect()
-        replaced = [r for r in rows if r["mode"] == "replace"]
-        if replaced:
-            return self.spark.read.schema(schema).parquet(replaced[-1]["path"])
-        paths = [r["path"] for r in rows if r["mode"] == "append"]
+        base = [r for r in rows if r["mode"] == "replace"]
+        since = base[-1]["batch_id"] if base else -1
+        paths = ([base[-1]["path"]] if base else []) + [
+            r["path"] for r in rows if r["mode"] == "append" and r["batch_id"] >= since
+        ]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def segments(self, table: str) -> int:
+        """Append segments written since the table's latest replace version."""
+        e = self._entries()
+        if e is None:
+            return 0
+        rows = e.where(F.col("table") == table).collect()
+        since = max([r["batch_id"] for r in rows if r["mode"] == "replace"], default=-1)
+        return sum(1 for r in rows if r["mode"] == "append" and r["batch_id"] >= since)
+
     def commit(self, batch_id: int, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None) -> None:
+        """Write the batch's tables and then record them; ``append`` entries are recorded after
+        ``replace`` ones of the same table, so a batch may compact and append at once."""
         entries = []
         for mode, tables in (("replace", replace or {}), ("append", append or {})):
             for name, df in tables.items():
@@ -56,3 +71,11 @@ class VersionedTables:
                 entries.append((int(batch_id), name, path, mode))
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+
+
+def compacted(tables: VersionedTables, table: str, every: int) -> dict[str, DataFrame]:
+    """A ``replace`` entry that folds the table's segments into one version once ``every``
+    segments have accumulated, so readers open few files however long the stream runs."""
+    if tables.segments(table) < every:
+        return {}
+    return {table: tables.read(table).repartition(max(1, tables.spark.sparkContext.defaultParallelism))}
