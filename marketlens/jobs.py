@@ -503,7 +503,7 @@ def advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_campaign_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ad campaign and placement link with store, dates, state, kind and price."""
-    return _Ads(_t(spark, data_dir)).catalog.drop("currency")
+    return _Ads(_t(spark, data_dir)).catalog
 
 
 def ad_signups(spark: SparkSession, data_dir: str) -> DataFrame:
