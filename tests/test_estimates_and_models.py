@@ -101,3 +101,22 @@ def test_bad_order_risk_quality_and_stability(spark):
     b = {r.order_id: r.risk for r in again.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_forecast_beats_last_week_on_held_out_weeks(spark, sf001):
+    import datetime as dt
+
+    from marketlens.operators import forecast
+
+    orders = current_orders(Tables(spark, sf001).order_facts)
+    as_of = dt.date(2026, 1, 7)  # forecast the four weeks from 2026-01-05 using only earlier weeks
+    fc = forecast.weekly_orders_forecast(orders, as_of=as_of)
+    delivered = orders.where("state = 'delivered'")
+    actual = delivered.groupBy("store_id", week_start("order_date").alias("week_start")).agg(F.count(F.lit(1)).alias("y"))
+    last_week = delivered.where("order_date >= DATE'2025-12-29' AND order_date < DATE'2026-01-05'").groupBy(
+        "store_id").agg(F.count(F.lit(1)).alias("naive"))
+    j = fc.join(actual, ["store_id", "week_start"], "left").join(last_week, "store_id", "left").fillna(0, ["y", "naive"])
+    r = j.agg(F.avg(F.abs(F.col("forecast_orders") - F.col("y"))).alias("mae"),
+              F.avg(F.abs(F.col("naive") - F.col("y"))).alias("naive_mae")).first()
+    assert fc.where("forecast_orders < 0").count() == 0
+    assert r.mae < r.naive_mae
