@@ -174,11 +174,16 @@ def period_change(
     """Each store KPI against the store's value in the partner's previous week with data."""
     j = with_partner(weekly, stores)
     prev = previous_period(j)
-    cur = j.join(prev, ["partner_id", "week_start"], "inner")
-    before = j.select(
-        "store_id", F.col("week_start").alias("prev_period"), *[F.col(m).alias(f"_p_{m}") for m in metrics]
+    # The store's own previous row (a window over one store's few weeks) counts only when it is
+    # the partner's previous week with data; this replaces a self-join of the weekly table.
+    w = Window.partitionBy("store_id").orderBy("week_start")
+    both = j.join(prev, ["partner_id", "week_start"], "inner").select(
+        "*",
+        *[
+            F.when(F.lag("week_start").over(w) == F.col("prev_period"), F.lag(m).over(w)).alias(f"_p_{m}")
+            for m in metrics
+        ],
     )
-    both = cur.join(before, ["store_id", "prev_period"], "left")
     stack = F.explode(
         F.array(
             *[
