@@ -50,9 +50,13 @@ def ops_weekly(daily: DataFrame, stores: DataFrame) -> DataFrame:
     partners = d.groupBy("partner_id").agg(F.bool_or(is_monday).alias("_has_monday"))
     d = d.join(partners, d["partner_id"].eqNullSafe(partners["partner_id"]), "inner").drop(partners["partner_id"])
     mondays = d.where(F.col("_has_monday") & is_monday).withColumn("week_start", F.col("snapshot_date"))
-    fallback_latest = ops_latest(d.where(~F.col("_has_monday")).drop("_has_monday", "partner_id"))
-    fallback = fallback_latest.join(stores.select("store_id", "partner_id"), "store_id", "left").withColumn(
-        "week_start", week_start("snapshot_date")
+    values = ["snapshot_date", *OPS_VALUES]
+    fallback = (
+        d.where(~F.col("_has_monday"))
+        .groupBy("store_id", "partner_id")
+        .agg(F.max_by(F.struct(*values), "snapshot_date").alias("_s"))
+        .select("store_id", "partner_id", *[F.col(f"_s.{c}").alias(c) for c in values])
+        .withColumn("week_start", week_start("snapshot_date"))
     )
     cols = ["store_id", "partner_id", "week_start", "snapshot_date", *OPS_VALUES]
     return mondays.select(*cols).unionByName(fallback.select(*cols))

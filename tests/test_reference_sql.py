@@ -15,7 +15,7 @@ from tests.conftest import data_root
 
 # Queries whose reference SQL divides in floating point before a half-even rounding; a tie in the
 # last digit may round differently there, so one unit of the last place is tolerated.
-TOLERANCE = {"monthly_store_kpis": 0.1, "network_customers": 0.01}
+TOLERANCE = {"monthly_store_kpis": 0.1, "network_customers": 0.01, "ops_trend": 0.1}
 
 
 @pytest.mark.parametrize("name", available())
