@@ -102,3 +102,27 @@ def test_search_and_status_ingest(spark, sf001):
     keys = ["store_id", "created_ts", "status", "change_reason", "offline_reason"]
     assert a.count() == t.availability_log.select(*keys).distinct().count()
     assert a.where("delay_seconds < 0").count() == 0
+
+
+def test_dominant_folder_is_split_across_tasks(spark, tmp_path):
+    # Made-up ledger rows: partner 1 holds nine tenths of them in one month.
+    rows = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("partner_id"),
+        F.lit(dt.date(2026, 1, 1)).alias("month_start"),
+        F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") % 28).cast("int")).alias("order_date"),
+        F.col("id").alias("order_id"),
+    )
+    # At this size adaptive execution would merge all ranges into one task, as it should; turn
+    # that off to see how the rows are split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = sinks.publish(rows, str(tmp_path / "x"), "ledger", partition_by=["partner_id", "month_start"],
+                             sort_within=[F.col("order_date").desc(), F.col("order_id").desc()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    big = glob.glob(path + "/partner_id=1/month_start=2026-01-01/*.parquet")
+    assert len(big) > 1
+    for f in big:
+        keys = [(r["order_date"], r["order_id"]) for r in pq.read_table(f).to_pylist()]
+        assert keys == sorted(keys, reverse=True)
+    assert spark.read.parquet(path).count() == 20000
