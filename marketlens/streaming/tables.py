@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ class VersionedTables:
     def _entries(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log)
-        except Exception:
+        except AnalysisException:
+            # No commit yet: the log folder does not exist.
             return None
 
     def committed(self, batch_id: int) -> bool:
