@@ -1,16 +1,20 @@
-"""Session helpers: a configured local session for tests and the shared work folder."""
+"""Session helpers: a configured local session, the shared work folder and tables stored in it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkConf
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marketlens") -> SparkSession:
-    """A local session with the settings the library expects (UTC, AQE on, no UI)."""
-    return (
+    """A local session with the settings the library expects (UTC, AQE on, no UI).
+
+    Where ``spark.checkpoint.dir`` is not configured, the session gets a fresh temporary folder.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -20,8 +24,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marke
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-"))
+    return builder.getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,29 +36,21 @@ def shared_root(spark: SparkSession) -> str:
     On a cluster that setting must name shared storage. Only a local master, where the machine's
     own disk is shared by every task, gets a fresh temporary folder when the setting is missing.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        existing = spark.sparkContext.getCheckpointDir()
-        if existing:
-            base = existing
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never-used folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/marketlens/{name}/run-{uuid.uuid4().hex}"
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared root and read back.
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: set the SparkContext checkpoint folder if unset."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return root
+    This cuts the lineage, so a lost executor costs no recomputation of what came before, and a
+    result used several times is computed once. The folder stays until its owner clears it.
+    """
+    path = f"{shared_root(df.sparkSession)}/marketlens/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
