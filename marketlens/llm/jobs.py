@@ -29,7 +29,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed(documents: DataFrame) -> DataFrame:
     """Token lengths and clusters of equal texts (but for case and white space), packed by best fit."""
     plain = F.regexp_replace(F.lower("text"), r"\s+", " ")
-    measured = tokens.token_counts(documents.select("doc_id", "source", "text", F.xxhash64(plain).alias("cluster")))
+    measured = tokens.token_lengths(documents.select("doc_id", "source", "text", F.xxhash64(plain).alias("cluster")))
     return packing.pack_documents(measured.select("doc_id", "source", "cluster", "n_tokens"))
 
 

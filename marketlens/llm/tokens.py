@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +26,38 @@ REMEMBERED_WORDS = 500_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
-class PrefixCounter(dict):
-    """Maps a word (spaces written as U+2581) to its number of tokens."""
+class WordCounter(dict):
+    """Maps a word (spaces written as U+2581) to its number of tokens, as the library gives it."""
 
     def __init__(self, model_file: str):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ordinary = (i for i in range(model.get_piece_size())
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
         if any(SPACE in p.lstrip(SPACE) or ("\n" in p and p != "\n") for p in self.scores):
             raise ValueError(f"{model_file} has pieces that reach over the end of a word")
+
+    def total(self, word: str) -> int:
+        return len(self.model.encode("\n" + word)) - 2  # the newline keeps the space in front of a text apart
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = total = self.total(word)
+        return total
+
+    def _words(self, text: str) -> list[str]:
+        return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+    def count(self, text: str) -> int:
+        return sum(map(self.__getitem__, self._words(text)))
+
+
+class PrefixCounter(WordCounter):
+    """Counts by the pass over prefixes, so that the counts of all prefixes are at hand."""
+
+    def __init__(self, model_file: str):
+        super().__init__(model_file)
         self.pieces = list(self.scores)
         self.numbers = {p: i for i, p in enumerate(self.pieces)}
         self.longest = max(map(len, self.pieces))
@@ -57,11 +78,8 @@ class PrefixCounter(dict):
         first = [self.pieces[before]] if before >= 0 else []
         return self._merged("".join(first) + self.pieces[token]) == [*first, self.pieces[token]]
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = total = self.word_prefixes(word)[-1]
-        return total
+    def total(self, word: str) -> int:
+        return self.word_prefixes(word)[-1]
 
     def word_prefixes(self, word: str) -> list[int]:
         """The token counts of a word's prefixes, from none of its characters to all."""
@@ -86,12 +104,6 @@ class PrefixCounter(dict):
             apart.clear()
         return counts
 
-    def _words(self, text: str) -> list[str]:
-        return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-    def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, self._words(text)))
-
     def prefix_counts(self, text: str) -> list[int]:
         """Token counts of ``text[:0]``, ``text[:1]`` and so on up to the whole text."""
         counts = [0]
@@ -112,8 +124,24 @@ class PrefixCounter(dict):
 
 
 @lru_cache(maxsize=2)
-def counter(model_file: str) -> PrefixCounter:
-    return PrefixCounter(model_file)
+def counter(model_file: str, kind: type[WordCounter] = PrefixCounter) -> WordCounter:
+    return kind(model_file)
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
+def token_lengths(df: DataFrame, text: str = "text", model_file: str | None = None) -> DataFrame:
+    """``df`` with ``n_tokens`` alone, for callers that need no counts of prefixes; null texts have 0."""
+    path = model_file or default_model()
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            known = counter(path, WordCounter)
+            yield pa.array([known.count(t.as_py() or "") for t in texts], pa.int64())
+
+    return df.withColumn("n_tokens", F.arrow_udf(count, "bigint").asNondeterministic()(F.col(text)))
 
 
 def token_counts(df: DataFrame, limit: int = 4096, text: str = "text", model_file: str | None = None) -> DataFrame:

@@ -1,15 +1,13 @@
-import os
-
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlens.llm.tokens import MODEL_FILE, counter, token_counts
+from marketlens.llm.tokens import counter, default_model, token_counts, token_lengths
 from tests.llm.helpers import documents
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+PATH = default_model()
 
 
 @pytest.fixture(scope="module")
@@ -38,4 +36,5 @@ def test_rows(spark, library):
         assert rows[k].n_bytes == len(text or "")
         assert rows[k].over_limit == (rows[k].n_tokens > 100)
         assert len(library.encode((text or "")[:rows[k].fit_chars])) <= 100
+    assert {r.doc_id: r.n_tokens for r in token_lengths(df).collect()} == {k: r.n_tokens for k, r in rows.items()}
     assert token_counts(df.limit(0)).count() == 0
