@@ -10,68 +10,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns that are put in order and rendered together; longer conversations give several parts.
+from marketlens.session import stored
+
+#: Turn numbers that are put in order and rendered together; longer conversations give several parts.
 PART_TURNS = 1000
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 _MARKS = r"<\|(im_start|im_end)\|>"
 NO_ROLE = "unknown"
 
 
-def _rendered() -> Column:
+def _rendered(role: Column, text: Column) -> Column:
     """One turn in the chat format. Format marks inside a text lose their bars, so that they open no turn."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _MARKS, "<$1>")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), _MARKS, "<$1>")
     before, between, after = TURN.replace("{role}", "\0").replace("{text}", "\0").split("\0")
-    return F.concat(F.lit(before), F.coalesce("role", F.lit(NO_ROLE)), F.lit(between), text, F.lit(after))
+    return F.concat(F.lit(before), F.coalesce(role, F.lit(NO_ROLE)), F.lit(between), text, F.lit(after))
+
 
+def _part() -> Column:
+    return F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).alias("part")
 
-def ordered_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``place`` (from 1), ``role``, ``text`` and ``so_far``, the hash of all turns up to it.
 
-    Turns go by ``turn`` (null first), role and text; exact repeats count once. Places and hashes are first
-    found within stretches of ``PART_TURNS`` turn numbers and then carried on from stretch to stretch, so no
-    conversation has to fit into one task.
+def hashed_beginnings(turns: DataFrame) -> DataFrame:
+    """``conv_id``, ``place`` (from 1) and ``so_far``, the hash of all turns up to it, for each distinct turn.
+
+    Only hashes are ordered and summed up, never texts. Places and hashes are first found within each part
+    and then carried on from part to part, so no conversation has to fit into one task.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-(1 << 62))).alias("stretch")
-    rows = turns.select("conv_id", "turn", "role", "text", stretch).distinct()
-    within = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
-    rows = rows.withColumn("place", F.row_number().over(within))
-    sizes = rows.groupBy("conv_id", "stretch").agg(F.count("*").alias("size"))
-    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).drop("size")
-    same = rows["conv_id"].eqNullSafe(sizes["conv_id"]) & (rows["stretch"] == sizes["stretch"])
-    placed = rows.join(sizes, same).select(rows["*"], (F.col("place") + F.col("before")).alias("in_all")).drop("place").withColumnRenamed("in_all", "place")
-
-    said = [F.col("place"), F.col("role").isNull(), F.col("role"), F.col("text").isNull(), F.col("text")]
-    hashed = placed.withColumns({"one": F.xxhash64(*said), "two": F.xxhash64(F.lit("two"), *said)})
-    running = {c: F.bit_xor(c).over(within) for c in ("one", "two")}
-    totals = hashed.groupBy("conv_id", "stretch").agg(F.bit_xor("one").alias("all_one"), F.bit_xor("two").alias("all_two"))
-    carried = totals.select("conv_id", "stretch", *[F.coalesce(F.bit_xor(f"all_{c}").over(earlier), F.lit(0)).alias(f"before_{c}") for c in running])
-    hashed = hashed.withColumns(running)
-    same = hashed["conv_id"].eqNullSafe(carried["conv_id"]) & (hashed["stretch"] == carried["stretch"])
-    so_far = F.struct(*[F.col(c).bitwiseXOR(F.col(f"before_{c}")).alias(c) for c in running]).alias("so_far")
-    return hashed.join(carried, same).select(hashed["conv_id"], "place", "role", "text", so_far)
-
-
-def maximal_conversations(ordered: DataFrame) -> DataFrame:
+    said = [F.col("role").isNull(), F.col("role"), F.col("text").isNull(), F.col("text")]
+    rows = turns.select("conv_id", "turn", F.xxhash64(*said).alias("one"), F.xxhash64(F.lit("two"), *said).alias("two"), _part()).distinct()
+    within = Window.partitionBy("conv_id", "part").orderBy("turn", "one", "two")
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.lit(0).cast("bigint")
+
+    sizes = rows.groupBy("conv_id", "part").agg(F.count("*").alias("size"))
+    before = sizes.select("conv_id", "part", F.coalesce(F.sum("size").over(earlier), nothing).alias("before"))
+    placed = rows.withColumn("row", F.row_number().over(within)).join(before, ["conv_id", "part"]).withColumn("place", F.col("row") + F.col("before"))
+    placed = stored(placed.withColumns({c: F.xxhash64("place", c) for c in ("one", "two")}), "chat-turns")
+
+    totals = placed.groupBy("conv_id", "part").agg(*[F.bit_xor(c).alias(c) for c in ("one", "two")])
+    carried = totals.select("conv_id", "part", *[F.coalesce(F.bit_xor(c).over(earlier), nothing).alias(f"before_{c}") for c in ("one", "two")])
+    in_order = Window.partitionBy("conv_id", "part").orderBy("place")
+    running = placed.withColumns({c: F.bit_xor(c).over(in_order) for c in ("one", "two")}).join(carried, ["conv_id", "part"])
+    return running.select("conv_id", "place", F.struct(*[F.col(c).bitwiseXOR(F.col(f"before_{c}")).alias(c) for c in ("one", "two")]).alias("so_far"))
+
+
+def maximal_conversations(beginnings: DataFrame) -> DataFrame:
     """``conv_id`` of the conversations that begin no longer one; of equal ones, the smallest id."""
-    lasts = ordered.groupBy("conv_id").agg(F.max(F.struct("place", "so_far")).alias("last"))
+    lasts = beginnings.groupBy("conv_id").agg(F.max(F.struct("place", "so_far")).alias("last"))
     unique = lasts.groupBy("last").agg(F.min("conv_id").alias("conv_id"))
-    step = F.struct("place", "so_far").alias("last")
-    inner = ordered.select("conv_id", step).join(lasts.select("conv_id", F.col("last.place").alias("turns")), "conv_id")
-    return unique.join(inner.where(F.col("last.place") < F.col("turns")).select("last").distinct(), "last", "left_anti").select("conv_id")
+    inner = beginnings.join(lasts.select("conv_id", F.col("last.place").alias("turns")), "conv_id").where("place < turns")
+    return unique.join(inner.select(F.struct("place", "so_far").alias("last")).distinct(), "last", "left_anti").select("conv_id")
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``part``, ``n_turns`` and ``text`` in the chat format, for each maximal conversation.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A conversation of
-    up to ``PART_TURNS`` turns is one row with part 0, a longer one has a row for each further part. A null
-    role is written as ``unknown``, a null text as an empty one. Turns without a ``conv_id`` belong to no
-    conversation and are not rendered. An empty table gives an empty result.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns go by number
+    (null first), role and text, and exact repeats count once. Each ``PART_TURNS`` turn numbers give one row:
+    part 0 begins the conversation, and most have no other. A null role is written as ``unknown``, a null text
+    as an empty one. Turns without a ``conv_id`` belong to no conversation and are not rendered. An empty table
+    gives an empty result.
     """
-    ordered = ordered_turns(turns.where("conv_id IS NOT NULL"))
-    kept = ordered.join(maximal_conversations(ordered), "conv_id", "left_semi")
-    part = F.floor((F.col("place") - 1) / PART_TURNS).cast("int").alias("part")
-    pieces = kept.select("conv_id", part, F.struct("place", _rendered().alias("turn")).alias("piece"))
-    parts = pieces.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
-    return parts.select("conv_id", "part", F.size("pieces").cast("bigint").alias("n_turns"), F.array_join("pieces.turn", "").alias("text"))
+    turns = turns.where("conv_id IS NOT NULL")
+    kept = turns.join(maximal_conversations(stored(hashed_beginnings(turns), "chat-beginnings")), "conv_id", "left_semi")
+    parts = kept.groupBy("conv_id", _part()).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    texts = F.array_join(F.transform("turns", lambda t: _rendered(t["role"], t["text"])), "")
+    return parts.select("conv_id", F.col("part").cast("int"), F.size("turns").cast("bigint").alias("n_turns"), texts.alias("text"))
