@@ -717,19 +717,24 @@ def single_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_report.single_store_report(_orders(t), _money(t), t.order_details, _out(spark, "single_store_report"))
 
 
+def _chain_report(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return chain_report.chain_report(t, preset, _out(spark, f"{preset}_chain_report"), current=_orders(t))
+
+
 def basic_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8-week chain report per partner (documents and extracts)."""
-    return chain_report.chain_report(_t(spark, data_dir), "basic", _out(spark, "basic_chain_report"))
+    return _chain_report(spark, data_dir, "basic")
 
 
 def extended_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain report without the running week, with promotions, customers and availability."""
-    return chain_report.chain_report(_t(spark, data_dir), "extended", _out(spark, "extended_chain_report"))
+    return _chain_report(spark, data_dir, "extended")
 
 
 def yearly_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52-week chain report with monthly roll-ups, campaigns and budgets."""
-    return chain_report.chain_report(_t(spark, data_dir), "yearly", _out(spark, "yearly_chain_report"))
+    return _chain_report(spark, data_dir, "yearly")
 
 
 def advertising_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def ad_prices(ad_campaigns: DataFrame) -> DataFrame:
     Malformed JSON parses to NULL as a whole; a numeric or missing price, or text without a
     currency word, gives NULL for both outputs.
     """
-    price = F.from_json("pricing", "struct<price:string>")["price"]
+    value = F.try_variant_get(F.try_parse_json("pricing"), "$.price", "variant")
+    price = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     ok = price.rlike(PRICE_PATTERN)
     return ad_campaigns.select(
         "campaign_id",

@@ -1,9 +1,10 @@
 """Weekly delivered-order forecast per store.
 
-Each store's recent complete weeks (zero-filled, so a week without orders counts as 0) are fitted
-with an ordinary least-squares trend using Spark's ``regr_*`` aggregates, and the trend is blended
-with the recent mean so one unusual week cannot swing the forecast. Forecasts are never negative.
-The weeks come from ``sequence`` on each store's row, not from a join with a calendar.
+Each store's complete weeks since its first order, the latest ``HISTORY_WEEKS`` of them at most, are
+fitted with an ordinary least-squares trend using Spark's ``regr_*`` aggregates. A week without orders
+counts as 0. The trend is blended with the recent mean so one unusual week cannot swing the forecast,
+which is never negative. Every store that ever delivered gets a forecast, an idle one of 0. The weeks
+come from ``sequence`` on each store's row, not from a join with a calendar.
 """
 
 from __future__ import annotations
@@ -29,21 +30,17 @@ def weekly_orders_forecast(
 ) -> DataFrame:
     """Forecast of delivered orders for each of the next ``horizon`` weeks per store."""
     this_monday = monday_of(as_of)
-    first = this_monday - dt.timedelta(weeks=history_weeks)
-    d = orders.where(
-        (F.col("state") == "delivered") & (F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(this_monday))
-    )
-    counts = d.groupBy("store_id", week_start("order_date").alias("week_start")).agg(F.count(F.lit(1)).alias("orders"))
-    stores = counts.select("store_id").distinct()
-    grid = stores.select(
-        "store_id",
-        F.explode(F.sequence(F.lit(first), F.lit(this_monday - dt.timedelta(weeks=1)), F.expr("INTERVAL 7 DAYS"))).alias(
-            "week_start"
-        ),
+    counts = (
+        orders.where((F.col("state") == "delivered") & (F.col("order_date") < F.lit(this_monday)))
+        .groupBy("store_id", week_start("order_date").alias("week_start")).agg(F.count(F.lit(1)).alias("orders"))
     )
+    recent = this_monday - dt.timedelta(weeks=history_weeks)
+    last = F.lit(this_monday - dt.timedelta(weeks=1))
+    stores = counts.groupBy("store_id").agg(F.greatest(F.min("week_start"), F.lit(recent)).alias("first"))
+    grid = stores.select("store_id", F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     hist = grid.join(counts, ["store_id", "week_start"], "left").select(
         "store_id",
-        (F.datediff("week_start", F.lit(first)) / 7).cast("double").alias("x"),
+        (F.datediff("week_start", F.lit(recent)) / 7).cast("double").alias("x"),
         F.coalesce("orders", F.lit(0)).cast("double").alias("y"),
     )
     fit = hist.groupBy("store_id").agg(

@@ -154,12 +154,19 @@ def availability_matrix(
     return out.select("store_id", *WEEKDAYS, "mean_pct", band(F.col("mean_pct")).alias("band"))
 
 
-def availability_events(availability_log: DataFrame, week: dt.date = dt.date(2026, 2, 2)) -> DataFrame:
-    """Status changes of each store in one week, newest first, online or offline, with a count."""
+def availability_events(
+    availability_log: DataFrame, week: dt.date | None = None, as_of: dt.date = DEFAULT_AS_OF, weeks: int = 1
+) -> DataFrame:
+    """Status changes of each store and week, newest first, online or offline, with a count.
+
+    Covers ``weeks`` weeks up to ``week``, a Monday; by default the last full week before ``as_of``.
+    """
+    week = week or monday_of(as_of) - dt.timedelta(days=7)
     d = availability_log.where(
-        in_range(F.to_date("created_ts"), week, week + dt.timedelta(days=6))
+        in_range(F.to_date("created_ts"), week - dt.timedelta(weeks=weeks - 1), week + dt.timedelta(days=6))
     )
-    w = Window.partitionBy("store_id").orderBy(F.col("created_ts").desc(), F.col("log_id").desc())
+    own_week = Window.partitionBy("store_id", week_start("created_ts"))
+    w = own_week.orderBy(F.col("created_ts").desc(), F.col("log_id").desc())
     return d.select(
         "log_id",
         "store_id",
@@ -169,7 +176,7 @@ def availability_events(availability_log: DataFrame, week: dt.date = dt.date(202
         "change_reason",
         "offline_reason",
         F.row_number().over(w).alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("store_id")).alias("changes_in_week"),
+        F.count(F.lit(1)).over(own_week).alias("changes_in_week"),
     )
 
 

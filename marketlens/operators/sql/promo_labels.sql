@@ -1,25 +1,25 @@
--- Each distinct promotion name classified, case-blind, first match.
-WITH n AS (SELECT DISTINCT campaign_name FROM redemptions),
-x AS (
-  SELECT campaign_name,
-    regexp_extract(campaign_name, '(?i)(\d+)%\s*%?\s*(Menu|Item)\s*Discount.*?(\d+)%\s*On Provider', ['pct', 'kind', 'share']) AS d,
-    regexp_matches(campaign_name, '(?i)(\d+)%\s*%?\s*(Menu|Item)\s*Discount.*?(\d+)%\s*On Provider') AS is_disc,
-    regexp_matches(campaign_name, '(?i)Free Delivery') AS is_free,
-    nullif(regexp_extract(campaign_name, '(?i)Up to (\d+)', 1), '') AS cap,
-    regexp_matches(campaign_name, '(?i)Provider Targeting') AS is_target
-  FROM n
+-- Each distinct promotion name classified by the first rule that fits, whatever its case.
+WITH names AS (SELECT DISTINCT campaign_name, lower(campaign_name) AS n FROM redemptions),
+discounts AS (
+  SELECT campaign_name, subject,
+    TRY_CAST(regexp_extract(n, '([0-9]+)% ' || subject || ' discount', 1) AS INTEGER) AS pct,
+    TRY_CAST(regexp_extract(regexp_extract(n, '(?s)[0-9]+% ' || subject || ' discount(.*)', 1), '([0-9]+)% on provider', 1) AS INTEGER) AS share
+  FROM names, (VALUES ('menu'), ('item')) AS s(subject)
+),
+stated AS (
+  SELECT campaign_name, arg_max(subject, subject) AS subject, arg_max(pct, subject) AS pct, arg_max(share, subject) AS share
+  FROM discounts WHERE share IS NOT NULL GROUP BY campaign_name
+),
+kinds AS (
+  SELECT campaign_name, n, pct, share,
+    CASE WHEN subject IS NOT NULL THEN subject WHEN contains(n, 'free delivery') THEN 'free_delivery'
+         WHEN contains(n, 'provider targeting') THEN 'targeting' ELSE 'other' END AS kind,
+    substr(n, strpos(n, 'provider targeting') + 18) AS whom
+  FROM names LEFT JOIN stated USING (campaign_name)
 )
-SELECT campaign_name,
-  CASE WHEN is_disc THEN lower(d.kind) WHEN is_free THEN 'free_delivery' WHEN is_target THEN 'targeting' ELSE 'other' END AS kind,
-  CASE WHEN is_disc THEN TRY_CAST(d.pct AS INTEGER) END AS pct,
-  CASE WHEN is_disc THEN TRY_CAST(d.share AS INTEGER) END AS store_share,
-  CASE WHEN is_disc THEN 100 - TRY_CAST(d.share AS INTEGER) END AS platform_share,
-  CASE WHEN NOT is_disc AND is_free THEN TRY_CAST(cap AS INTEGER) END AS cap,
-  CASE WHEN NOT is_disc AND NOT is_free AND is_target THEN
-    CASE WHEN regexp_matches(campaign_name, '(?i)new[ _]city') THEN 'new_city'
-         WHEN regexp_matches(campaign_name, '(?i)sign[ _-]?up') THEN 'signup'
-         WHEN regexp_matches(campaign_name, '(?i)reactivation|never activated') THEN 'reactivation'
-         WHEN regexp_matches(campaign_name, '(?i)engagement') THEN 'engagement' ELSE 'plain' END END AS target,
-  CASE WHEN NOT is_disc AND NOT is_free AND NOT is_target THEN
-    CASE WHEN length(campaign_name) > 40 THEN substr(campaign_name, 1, 37) || '…' ELSE campaign_name END END AS label
-FROM x
+SELECT campaign_name, kind, pct, share AS store_share, 100 - share AS platform_share,
+  CASE WHEN kind = 'free_delivery' THEN TRY_CAST(regexp_extract(n, 'up to ([0-9]+)', 1) AS INTEGER) END AS cap,
+  CASE WHEN kind <> 'targeting' THEN NULL WHEN contains(whom, 'new city') THEN 'new_city' WHEN contains(whom, 'signup') THEN 'signup'
+       WHEN contains(whom, 'reactivation') THEN 'reactivation' WHEN contains(whom, 'engagement') THEN 'engagement' ELSE 'plain' END AS target,
+  CASE WHEN kind = 'other' THEN CASE WHEN length(campaign_name) > 40 THEN substr(campaign_name, 1, 37) || '…' ELSE campaign_name END END AS label
+FROM kinds

@@ -16,12 +16,13 @@ partitioned by partner and month.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import DEFAULT_AS_OF, month_start, week_start
+from marketlens.functions.calendar import DEFAULT_AS_OF, monday_of, month_start, week_start
 from marketlens.functions.text import redact
 from marketlens.operators import customers, finance, items, network, operations, promotions, quality
 from marketlens.operators import orders as order_ops
@@ -42,13 +43,28 @@ def _per_partner_counts(df: DataFrame, stores: DataFrame, name: str) -> DataFram
     )
 
 
-def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+#: Order columns that the sections and extracts read.
+ORDER_COLUMNS = [
+    "order_id", "store_id", "store_name", "user_id", "order_date", "created_ts", "state", "is_bad", "has_ticket", "is_subscription",
+    "is_rejected_by_store", "is_unanswered", "cooking_minutes", "gmv", "price_before_discount", "item_discount",
+    "price_after_discount", "commission", "refunded",
+]
+
+
+def chain_report(
+    t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT_AS_OF, current: DataFrame | None = None
+) -> DataFrame:
     """Compute, write and return the JSON documents of the chosen preset: one per partner and
-    period (week or month), plus one per partner for partner-level sections (period NULL)."""
+    period (week or month), plus one per partner for partner-level sections (period NULL).
+
+    ``current`` is the current-orders table where one is published; else the versions are reduced here.
+    A preset without the running week sees no order dated in it."""
     cfg = PRESETS[preset]
     days, drop = cfg["days"], cfg["drop_running_week"]
     stores = t.stores
-    orders = current_orders(t.order_facts).persist(StorageLevel.MEMORY_AND_DISK)
+    current = current_orders(t.order_facts) if current is None else current
+    orders = order_ops.scope_orders(current, as_of, days, drop_running_week=drop).select(*ORDER_COLUMNS)
+    orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
     money = money_rows(t.order_money)
     details = t.order_details
     # Small aggregates that several sections read are computed once and kept for this report.
@@ -66,6 +82,7 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
     nk = keep(network.network_kpis(weekly, stores))
     nops = operations.network_ops(latest, stores)
     effective = operations.ops_effective(weekly, ops_weekly, latest)
+    top_items = keep(items.top_items_weekly(orders, t.basket_items, as_of, days))
     sections: dict[str, DataFrame] = {
         "network_kpis": nk,
         "network_ops": nops,
@@ -77,7 +94,7 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
         "cancellations": _per_partner_counts(
             quality.cancelled_orders(orders, details, as_of, days), stores, "cancellations"
         ),
-        "top_items": network.with_partner(items.top_items_weekly(orders, t.basket_items, as_of, days), stores),
+        "top_items": network.with_partner(top_items, stores),
     }
     order = {k: ["week_start"] for k in sections}
     order["scorecard"] = ["week_start", "rank"]
@@ -87,10 +104,7 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
         sections["promo_penetration"] = promotions.promo_penetration(orders, t.redemptions, stores, pw, as_of, days)
         sections["promo_leaderboard"] = promotions.promo_leaderboard(pw, orders, stores, as_of, days)
         sections["customers"] = network.network_customers(customers.customer_mix_weekly(orders, as_of, days), stores)
-        sections["availability"] = network.with_partner(
-            operations.availability_matrix(operations.availability_daily(t.store_days, as_of, days), stores, as_of=as_of),
-            stores,
-        )
+        sections["availability"] = network.with_partner(_availability_weeks(t.store_days, stores, as_of, days), stores)
         sections["revenue_compensated"] = network.with_partner(
             order_ops.weekly_revenue_compensated(orders, money, as_of, days), stores
         )
@@ -106,7 +120,7 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
         sections["campaign_trend"] = promotions.campaign_spend_trend(nk, cw, stores)
         sections["budgets"] = promotions.budget_utilisation(summary, cw, stores)
         sections["top_items_monthly"] = network.with_partner(
-            items.top_items_monthly(items.top_items_weekly(orders, t.basket_items, as_of, days)), stores
+            items.top_items_monthly(top_items), stores
         )
         for k in ["monthly_kpis", "monthly_ops", "monthly_revenue", "campaigns", "budgets", "top_items_monthly"]:
             order[k] = ["month_start"]
@@ -122,6 +136,19 @@ def chain_report(t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT
     ).json(path)
 
 
+def _full_weeks(as_of: dt.date, days: int) -> list[dt.date]:
+    """Mondays of the weeks that lie wholly between ``as_of - days`` and ``as_of``'s week, newest first."""
+    last = monday_of(as_of) - dt.timedelta(weeks=1)
+    return [w for k in range(days // 7) if (w := last - dt.timedelta(weeks=k)) >= as_of - dt.timedelta(days=days)]
+
+
+def _availability_weeks(store_days: DataFrame, stores: DataFrame, as_of: dt.date, days: int) -> DataFrame:
+    """The availability grid of every full week."""
+    daily = operations.availability_daily(store_days, as_of, days)
+    grids = [operations.availability_matrix(daily, stores, week).withColumn("week_start", F.lit(week)) for week in _full_weeks(as_of, days)]
+    return reduce(DataFrame.unionByName, grids)
+
+
 def _with_period(df: DataFrame) -> DataFrame:
     """Key each section by its period (week, else month; NULL for partner-level sections) so a
     document holds one partner's period, and its size is bounded by the partner's stores rather
@@ -155,5 +182,5 @@ def _write_extracts(t, preset, orders, money, details, out_base, as_of, days) ->
     sinks.publish(network.with_partner(cancelled, stores, "left"), out_base, "cancelled",
                   partition_by=["partner_id"], sort_within=newest)
     if preset == "extended":
-        events = operations.availability_events(t.availability_log)
+        events = operations.availability_events(t.availability_log, as_of=as_of, weeks=len(_full_weeks(as_of, days)))
         sinks.publish(network.with_partner(events, stores, "left"), out_base, "status_log", partition_by=["partner_id"])

@@ -119,8 +119,12 @@ def current_orders(order_facts: DataFrame) -> DataFrame:
 
 
 def money_rows(order_money: DataFrame) -> DataFrame:
-    """The money ledger with exact copies collapsed: one row per ``order_id``."""
-    return order_money.dropDuplicates(["order_id"])
+    """The money ledger with exact copies collapsed: one row per ``order_id``.
+
+    Rows of one order are copies, so they also agree in their date. Naming it in the key lets date
+    filters pass the grouping and prune the scan.
+    """
+    return order_money.dropDuplicates(["order_id", "order_date"])
 
 
 def flag(col: str | Column) -> Column:

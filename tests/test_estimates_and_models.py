@@ -1,11 +1,12 @@
 """Error bounds of the approximate aggregates, laws of the customer mix, and model quality."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_start, quarter_start, week_start
-from marketlens.operators import customers, estimates, risk
+from marketlens.operators import customers, estimates, forecast, risk
 from marketlens.sources.ingest import normalise_query
 from marketlens.sources.tables import Tables, current_orders
 from tests.conftest import data_root
@@ -120,3 +121,12 @@ def test_forecast_beats_last_week_on_held_out_weeks(spark, sf001):
               F.avg(F.abs(F.col("naive") - F.col("y"))).alias("naive_mae")).first()
     assert fc.where("forecast_orders < 0").count() == 0
     assert r.mae < r.naive_mae
+
+
+def test_forecast_covers_new_and_idle_stores(spark):
+    """Store 1 opened three weeks ago with a steady 10 orders a week; store 2 has been idle for over 12 weeks."""
+    weeks = [dt.date(2026, 2, 2) - dt.timedelta(weeks=k) for k in range(3)]
+    rows = [(1, w, "delivered") for w in weeks for _ in range(10)] + [(2, dt.date(2025, 6, 2), "delivered")]
+    found = forecast.weekly_orders_forecast(spark.createDataFrame(rows, "store_id bigint, order_date date, state string")).collect()
+    assert sorted((r.store_id, r.horizon) for r in found) == [(s, h) for s in (1, 2) for h in (1, 2, 3, 4)]
+    assert all(abs(r.forecast_orders - (10 if r.store_id == 1 else 0)) < 1e-6 for r in found)

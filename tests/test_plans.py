@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.availability_daily(spark, sf001))
     assert "ReadSchema: struct<store_id:bigint,snapshot_date:date,availability:decimal(12,6)" in plan
     assert "rating_30d" not in plan
+
+
+@pytest.mark.parametrize("name", ["order_ledger", "ledger_totals", "weekly_revenue_compensated"])
+def test_date_filter_reaches_the_money_scan(spark, sf001, name):
+    scans = [line for line in jobs_plan(spark, sf001, name).splitlines() if "order_money.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(order_date" in line for line in scans)
+
+
+def jobs_plan(spark, data_dir, name) -> str:
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return _plan(getattr(jobs, name)(spark, data_dir))

@@ -81,7 +81,7 @@ def test_promo_labels_examples(spark):
     names = [
         "20% Menu Discount - 30% On Provider", "10% Item Discount - 100% on provider", "Free Delivery Up to 80",
         "free delivery", "Provider Targeting New City", "Provider Targeting Reactivation", "Provider Targeting",
-        "Weekend Special", "W" * 45,
+        "Weekend Special", "W" * 45, "Signup week - Provider Targeting", "10% menu discount", "5% Item Discount, 20% Menu Discount - 40% on provider",
     ]
     red = spark.createDataFrame([(n,) for n in names], "campaign_name string")
     got = {r.campaign_name: r for r in promotions.promo_labels(red).collect()}
@@ -93,6 +93,10 @@ def test_promo_labels_examples(spark):
     assert got["Provider Targeting New City"].target == "new_city"
     assert got["Provider Targeting Reactivation"].target == "reactivation"
     assert got["Provider Targeting"].target == "plain"
+    assert got["Signup week - Provider Targeting"].target == "plain"
+    assert got["10% menu discount"].kind == "other"
+    both = got["5% Item Discount, 20% Menu Discount - 40% on provider"]
+    assert (both.kind, both.pct, both.store_share) == ("menu", 20, 40)
     assert got["Weekend Special"].label == "Weekend Special"
     assert got["W" * 45].label == "W" * 37 + "…"
     cat = {r.label_key: r.names for r in promotions.promo_catalog(promotions.promo_labels(red)).collect()}
@@ -135,10 +139,11 @@ def test_ad_price_examples(spark):
         {"campaign_id": 1, "pricing": '{"price": "49.5 uah"}'}, {"campaign_id": 2, "pricing": '{"price": "50 грн"}'},
         {"campaign_id": 3, "pricing": '{"price": "150"}'}, {"campaign_id": 4, "pricing": '{"price": 150}'},
         {"campaign_id": 5, "pricing": '{"price": "70 ron"'}, {"campaign_id": 6, "pricing": None},
+        {"campaign_id": 7, "pricing": '{"price": 12345678.5}'},
     ])
     got = {r.campaign_id: (r.price, r.currency) for r in advertising.ad_prices(camps).collect()}
     assert got[1] == (Decimal("49.5000"), "UAH") and got[2] == (Decimal("50.0000"), "ГРН")
-    assert all(got[i] == (None, None) for i in (3, 4, 5, 6))
+    assert all(got[i] == (None, None) for i in (3, 4, 5, 6, 7))
 
 
 def test_campaign_status_example(spark):
