@@ -1,6 +1,6 @@
 """Brand search demand maintained from the search log read as a stream.
 
-Copies of a search id are dropped with watermark-bounded deduplication. Each micro-batch matches
+A table remembers the ids of all searches counted so far, so a copy is dropped however late it comes. Each micro-batch matches
 its searches to brands (a static table) and appends its per brand, quarter and user counts as one
 more segment; the counts are additive, so the quarterly table is their sum at any time.
 """
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import DEFAULT_AS_OF, ntz
-from marketlens.operators.search import demand_counts, demand_from_counts, match_brands
+from marketlens.operators.search import demand_counts, demand_from_counts, key_lengths, match_brands
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.tables import VersionedTables, compacted
+from marketlens.streaming.tables import VersionedTables, bucket_of, buckets_in, compacted
 
 COUNT_SCHEMA = "brand string, quarter_start date, user_id bigint, searches bigint"
+ID_SCHEMA = "search_id bigint, bucket bigint"
 
 
 def run_search_demand_stream(
@@ -27,7 +28,6 @@ def run_search_demand_stream(
     work_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     files_per_batch: int | None = 1,
-    duplicate_window: str = "1 day",
     compact_every: int = 20,
 ) -> DataFrame:
     """Process the search files in ``source_dir`` as a stream and return quarterly brand demand."""
@@ -35,18 +35,25 @@ def run_search_demand_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     searches = reader.parquet(source_dir).where(F.col("search_ts") < ntz(as_of + dt.timedelta(days=1)))
-    event_time = searches.withColumn("_event_ts", F.col("search_ts").cast("timestamp"))
-    distinct = event_time.withWatermark("_event_ts", duplicate_window).dropDuplicatesWithinWatermark(["search_id"])
-    tables = VersionedTables(spark, f"{work_dir}/tables", {"counts": COUNT_SCHEMA})
+    tables = VersionedTables(spark, f"{work_dir}/tables", {"counts": COUNT_SCHEMA, "ids": ID_SCHEMA})
+    lengths = key_lengths(brands)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if tables.committed(batch_id):
             return
-        counts = demand_counts(match_brands(batch.drop("_event_ts"), brands)).select("brand", "quarter_start", "user_id", "searches")
-        tables.commit(batch_id, replace=compacted(tables, "counts", compact_every), append={"counts": counts})
+        distinct = batch.dropDuplicates(["search_id"]).withColumn("bucket", bucket_of("search_id")).persist()
+        new = distinct.join(tables.read("ids", buckets_in(distinct)).select("search_id"), "search_id", "left_anti").persist()
+        counts = demand_counts(match_brands(new.drop("bucket"), brands, lengths=lengths)).select("brand", "quarter_start", "user_id", "searches")
+        tables.commit(
+            batch_id,
+            replace=compacted(tables, "counts", compact_every) | compacted(tables, "ids", 10 * compact_every),
+            append={"counts": counts, "ids": new.select("search_id", "bucket")},
+        )
+        new.unpersist()
+        distinct.unpersist()
 
     query = (
-        distinct.writeStream.foreachBatch(apply)
+        searches.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -5,16 +5,22 @@ to a commit log: ``(batch_id, table, path, mode)``. ``replace`` makes the folder
 version; ``append`` adds the folder as one more segment. A batch re-run after a stop finds its id
 in the log and does nothing, so no batch is applied twice, and a folder written by an attempt that
 stopped before its commit is never read. Nothing is overwritten or deleted.
+
+A table whose schema has a column ``bucket`` is stored in one folder for each bucket, so that a batch
+reads only the buckets its keys fall into.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Consecutive ids that share a bucket.
+BUCKET_IDS = 1_000_000
 LOG_SCHEMA = "batch_id bigint, table string, path string, mode string"
 
 
@@ -36,10 +42,10 @@ class VersionedTables:
         e = self._entries()
         return e is not None and not e.where(F.col("batch_id") == batch_id).isEmpty()
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
         """The table as of the last commit: its latest ``replace`` version plus every ``append``
         segment committed with it or after it (a batch that compacts a table writes the version it
-        started from and appends its own rows)."""
+        started from and appends its own rows); of the given ``buckets`` only, if any are named."""
         schema = self.schemas[table]
         e = self._entries()
         rows = [] if e is None else e.where(F.col("table") == table).orderBy("batch_id").collect()
@@ -50,7 +56,8 @@ class VersionedTables:
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths).drop("version")
+        return found if buckets is None else found.where(F.col("bucket").isin(buckets))
 
     def segments(self, table: str) -> int:
         """Append segments written since the table's latest replace version."""
@@ -68,16 +75,32 @@ class VersionedTables:
         entries = []
         for mode, tables in (("replace", replace or {}), ("append", append or {})):
             for name, df in tables.items():
-                path = f"{self.root}/{name}/b-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-                df.write.mode("errorifexists").parquet(path)
+                path = f"{self.root}/{name}/version=b-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+                writer = df.write.mode("errorifexists")
+                if "bucket" in df.columns:
+                    writer = writer.partitionBy("bucket")
+                writer.parquet(path)
                 entries.append((int(batch_id), name, path, mode))
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
 
 
-def compacted(tables: VersionedTables, table: str, every: int) -> dict[str, DataFrame]:
-    """A ``replace`` entry that folds the table's segments into one version once ``every``
-    segments have accumulated, so readers open few files however long the stream runs."""
+def bucket_of(column: str) -> Column:
+    return F.floor(F.col(column) / BUCKET_IDS).cast("bigint").alias("bucket")
+
+
+def buckets_in(df: DataFrame) -> list[int]:
+    """The distinct buckets of a batch: one number for each million ids at most."""
+    return [r["bucket"] for r in df.select("bucket").distinct().collect()]
+
+
+def compacted(
+    tables: VersionedTables, table: str, every: int, fold: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> dict[str, DataFrame]:
+    """A ``replace`` entry that turns the table's segments into one version once ``every`` of them have
+    accumulated, so readers open few files however long the stream runs. ``fold`` merges rows."""
     if tables.segments(table) < every:
         return {}
-    return {table: tables.read(table).repartition(max(1, tables.spark.sparkContext.defaultParallelism))}
+    whole = fold(tables.read(table))
+    tasks = max(1, tables.spark.sparkContext.defaultParallelism)
+    return {table: whole.repartition("bucket") if "bucket" in whole.columns else whole.repartition(tasks)}
