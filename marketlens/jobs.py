@@ -738,8 +738,9 @@ def yearly_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advertising_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paid-listing report for RO: advertiser document and campaign, ROAS, billing extracts."""
-    return other_reports.advertising_report(_t(spark, data_dir), _out(spark, "advertising_report"))
+    """The paid-listing report for RO: advertisers by city and zone, and campaign, ROAS, billing extracts."""
+    t = _t(spark, data_dir)
+    return other_reports.advertising_report(t, _out(spark, "advertising_report"), current=_orders(t))
 
 
 def promo_cohort_export(spark: SparkSession, data_dir: str) -> DataFrame:

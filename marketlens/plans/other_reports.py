@@ -13,16 +13,20 @@ from marketlens.plans import sinks
 from marketlens.sources.tables import Tables, current_orders
 
 
-def advertising_report(t: Tables, out_base: str, country: str = advertising.DEFAULT_COUNTRY) -> DataFrame:
-    """The paid-listing report of one country: a document of advertisers with status, coverage,
-    roll-ups, ranking and filter facets, plus extracts of campaigns, ROAS, billing and proration.
-    Empty extracts are skipped."""
+def advertising_report(
+    t: Tables, out_base: str, country: str = advertising.DEFAULT_COUNTRY, current: DataFrame | None = None
+) -> DataFrame:
+    """The paid-listing report of one country: a document of advertisers for each city and zone, with status,
+    coverage, ranking and the zone's roll-up. The roll-ups of a city and of the country are documents without a
+    zone and without a city. Filter facets, campaigns, ROAS, billing, proration and reconciliation are extracts
+    sorted by store; empty ones are skipped. ``current`` is the current-orders table, if one is published."""
     signups = advertising.ad_signups(t.ad_campaigns, t.stores, country)
     adv = advertising.advertisers(t.stores, signups, country)
     catalog = advertising.ad_campaign_catalog(t.ad_campaigns, t.stores, country)
     billing = advertising.ad_billing(t.ad_charges, catalog, country)
     status = advertising.ad_campaign_status(t.ad_campaigns)
-    attribution = advertising.ad_attribution_weekly(current_orders(t.order_facts), t.order_details, signups)
+    orders = current_orders(t.order_facts) if current is None else current
+    attribution = advertising.ad_attribution_weekly(orders, t.order_details, signups)
     summary = advertising.advertiser_summary(adv, catalog, status, billing, attribution)
     roas = advertising.ad_roas_weekly(attribution, billing)
     proration = advertising.ad_billing_proration(billing, t.ad_campaigns)
@@ -36,21 +40,21 @@ def advertising_report(t: Tables, out_base: str, country: str = advertising.DEFA
     sections = {
         "advertisers": per_store.select(key, "*"),
         "portfolio": advertising.ad_portfolio_rollup(summary, adv).select(key, "*"),
-        "facets": advertising.facet_values(adv).select(key, "*"),
-        "reconciliation": advertising.ad_billing_reconciliation(proration).select(key, "*"),
     }
-    docs = sinks.to_documents(sections, ["country"], {"advertisers": ["city_name", "zone", "rank"]})
+    docs = sinks.to_documents(sections, ["country", "city_name", "zone"], {"advertisers": ["rank"]})
     path = sinks.publish(docs, out_base, "documents", fmt="json")
     extracts = {
         "campaigns": catalog.join(status.select("campaign_id", "status"), "campaign_id", "left"),
         "roas": roas,
         "billing": billing.drop("period_start_ts", "period_end_ts"),
         "proration": proration,
+        "reconciliation": advertising.ad_billing_reconciliation(proration),
+        "facets": advertising.facet_values(adv),
     }
     for name, df in extracts.items():
         if not df.isEmpty():
-            sinks.publish(df, out_base, name, partition_by=["store_id"], fmt="csv")
-    return t.spark.read.schema("country string, document string").json(path)
+            sinks.publish(df, out_base, name, sort_within=[F.col("facet" if name == "facets" else "store_id")], fmt="csv")
+    return t.spark.read.schema("country string, city_name string, zone string, document string").json(path)
 
 
 def promo_cohort_export(t: Tables, out_base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -77,23 +81,18 @@ def promo_cohort_export(t: Tables, out_base: str, as_of: dt.date = DEFAULT_AS_OF
 
 
 def search_demand_report(t: Tables, out_base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The search-demand pages: an overview document (every brand's quarters, top 10 cities and
-    highlights) and one page per brand (top 12 cities)."""
+    """The search-demand pages: the overview with one row for each brand (quarters, top 10 cities and
+    highlights), and one page per brand (top 12 cities)."""
     brands = search.brand_terms(t.stores)
     matches = search.match_brands(search.distinct_searches(t.search_log, as_of), brands)
     quarterly = search.search_demand_quarterly(matches, brands, as_of)
     top10 = search.search_top_cities(matches, 10)
     top12 = search.search_top_cities(matches, 12)
     highlights = search.search_highlights(quarterly, top10)
-    page = F.lit("overview").alias("page")
-    overview = sinks.to_documents(
-        {"quarters": quarterly.select(page, "*"), "top_cities": top10.select(page, "*"),
-         "highlights": highlights.select(page, "*")},
-        ["page"], {"quarters": ["brand", "quarter_start"], "top_cities": ["brand", "rank"]},
-    )
-    pages = sinks.to_documents(
-        {"quarters": quarterly, "top_cities": top12, "highlights": highlights}, ["brand"],
-        {"quarters": ["quarter_start"], "top_cities": ["rank"]},
-    ).select(F.col("brand").alias("page"), "document")
-    path = sinks.publish(overview.unionByName(pages), out_base, "pages", fmt="json")
-    return t.spark.read.schema("page string, document string").json(path)
+    pages = None
+    for page, cities in ((F.lit("overview"), top10), (F.col("brand"), top12)):
+        sections = {"quarters": quarterly, "top_cities": cities, "highlights": highlights}
+        docs = sinks.to_documents(sections, ["brand"], {"quarters": ["quarter_start"], "top_cities": ["rank"]}).select(page.alias("page"), "brand", "document")
+        pages = docs if pages is None else pages.unionByName(docs)
+    path = sinks.publish(pages, out_base, "pages", fmt="json")
+    return t.spark.read.schema("page string, brand string, document string").json(path)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans import chain_report, sinks, store_report
 from marketlens.sources.tables import Tables, current_orders, money_rows
+from tests.conftest import data_root
 from tests.rows import table
 
 RUNNING_WEEK = "2026-02-09"
@@ -74,3 +76,34 @@ def test_store_report_writes_no_staff_names_or_links(spark, tmp_path):
         rows = sinks.read_published(spark, str(tmp_path), name)
         assert rows.count() > 0
         assert not [r for r in rows.collect() if "Admin" in str(r) or "Jane" in str(r) or "http" in str(r)]
+
+
+def test_advertising_documents_cover_one_zone_each(spark):
+    data = os.path.join(data_root(), "sf0.1")  # the smaller copies have no advertiser in the default country
+    docs = jobs.advertising_report(spark, data).collect()
+    found = []
+    for d in docs:
+        for row in json.loads(d.document)["advertisers"] or []:
+            found.append((d.city_name, d.zone, row["store_id"], row["rank"]))
+    expected = [(r.city_name, r.zone, r.store_id, r.rank) for r in jobs.advertiser_ranking(spark, data).collect()]
+    assert sorted(map(str, found)) == sorted(map(str, expected)) and len(found) > 0
+    rolled = [row for d in docs for row in json.loads(d.document)["portfolio"] or []]
+    assert len(rolled) == jobs.ad_portfolio_rollup(spark, data).count()
+
+
+def test_search_overview_has_a_row_for_each_brand(spark, sf001):
+    pages = jobs.search_demand_report(spark, sf001).collect()
+    quarters = {}
+    for r in jobs.search_demand_quarterly(spark, sf001).collect():
+        quarters.setdefault(r.brand, []).append((str(r.quarter_start), r.searches))
+    for kind in ("overview", None):
+        own = {p.brand: json.loads(p.document) for p in pages if p.page == (kind or p.brand)}
+        assert {b: [(q["quarter_start"], q["searches"]) for q in d["quarters"]] for b, d in own.items()} == {b: sorted(q) for b, q in quarters.items()}
+
+
+def test_cohort_export_holds_every_section(spark, sf001):
+    lines = jobs.promo_cohort_export(spark, sf001).groupBy("section").count().collect()
+    counts = {r.section: r["count"] for r in lines}
+    assert counts["stores"] == jobs.cohort_stores(spark, sf001).count()
+    assert counts["traits"] == jobs.cohort_sizes(spark, sf001).count()
+    assert counts.get("deal_orders", 0) == jobs.deal_orders(spark, sf001).count()
