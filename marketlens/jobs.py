@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import advertising, cohorts, customers, estimates, forecast, risk, finance, items, network, operations, promotions, quality, search
 from marketlens.operators import orders as order_ops
-from marketlens.plans import chain_report, other_reports, sinks, store_report
-from marketlens.session import shared_root
+from marketlens.plans import chain_report, other_reports, roster_report, sinks, store_report
+from marketlens.session import shared_root, stored
 from marketlens.sources import ingest
 from marketlens.sources.tables import SCHEMAS, Tables, current_orders, money_rows
 
@@ -668,6 +668,62 @@ def search_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_highlights(s.quarterly, s.top_cities())
 
 
+def search_conversion_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand and quarter: searches that led to an order within a day, at the brand or at a rival."""
+    t = _t(spark, data_dir)
+    return search.search_conversion_quarterly(search.distinct_searches(t.search_log), search.brand_terms(t.stores), _orders(t), t.stores)
+
+
+# --- money, customers, baskets and promotions over longer periods --------------------------------
+
+
+def partner_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly money statement per partner and month with a total row; writes one document per partner."""
+    t = _t(spark, data_dir)
+    statement = stored(finance.partner_statement(finance.order_ledger_all_states(_orders(t), _money(t)), t.ad_charges, t.stores), "partner_statement")
+    docs = sinks.to_documents({"months": statement}, ["partner_id"], {"months": ["month_start"]})
+    sinks.publish(docs, _out(spark, "partner_statement"), "documents", sort_within=[F.col("partner_id")], fmt="json")
+    return statement
+
+
+def customer_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and first-order month: customers who come back in each later month."""
+    t = _t(spark, data_dir)
+    return customers.customer_retention_monthly(_orders(t), t.stores)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: menu items ordered together, how often, and how much more often than chance."""
+    t = _t(spark, data_dir)
+    return items.items_bought_together(_orders(t), t.basket_items)
+
+
+def promo_uplift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and week: orders of its stores against their usual share of the market."""
+    t = _t(spark, data_dir)
+    return promotions.promo_uplift_weekly(_orders(t), t.redemptions)
+
+
+def ad_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and billing period: ad charges against what sign-up time to date justifies."""
+    t = _t(spark, data_dir)
+    return advertising.ad_spend_pacing(t.ad_charges, t.ad_campaigns)
+
+
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints and cancellations in one list with readable labels and redacted comments."""
+    t = _t(spark, data_dir)
+    return quality.incident_report(_orders(t), t.order_details, t.code_labels)
+
+
+def roster_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly KPIs, changes, availability and status changes for freely chosen lists of stores."""
+    t = _t(spark, data_dir)
+    report = stored(roster_report.roster_week_report(t.report_rosters, t.stores, _orders(t), t.store_days, t.availability_log), "roster_week_report")
+    roster_report.write_roster_report(report, t.report_rosters, _out(spark, "roster_week_report"))
+    return report
+
+
 # --- estimates and models -----------------------------------------------------------------------
 
 

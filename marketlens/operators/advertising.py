@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import DEFAULT_AS_OF, micros_between, ntz, week_start
-from marketlens.functions.numeric import r
+from marketlens.functions.numeric import r, z
 from marketlens.operators.orders import scope_orders
 from marketlens.sources.tables import flag
 
@@ -428,3 +428,28 @@ def filter_advertisers(
             hit = hit | F.coalesce(h.contains(needle), F.lit(False))
         cond = cond & hit
     return j.where(cond).select("store_id")
+
+
+def ad_spend_pacing(
+    ad_charges: DataFrame, ad_campaigns: DataFrame, country: str = DEFAULT_COUNTRY, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per store and billing period: charges, what the sign-up time to date justifies, and listings billed ahead.
+
+    A store's last sign-up for a campaign counts, with the campaign's own dates where it lacks one. Days are exact
+    fractions and free days are not deducted. ``ahead`` names the priced campaigns charged above expectation.
+    """
+    period = ["period_id", F.to_date("period_start_ts").alias("period_start"), F.to_date("period_end_ts").alias("period_end")]
+    charges = ad_charges.where(F.col("country") == country).groupBy("store_id", "campaign_id", *period).agg(F.sum(z("charge")).cast("decimal(38,4)").alias("charge"))
+    campaigns = ad_campaigns.select("campaign_id", F.col("start_ts").alias("own_start"), F.col("end_ts").alias("own_end"), "signups").join(ad_prices(ad_campaigns).select("campaign_id", "price"), "campaign_id")
+    j = charges.join(campaigns, "campaign_id")
+    own = F.filter("signups", lambda s: s["store_id"] == F.col("store_id"))
+    last = F.array_max(F.transform(own, lambda s: F.struct(s["start_ts"].alias("start_ts"), s["signup_id"].alias("signup_id"), s["end_ts"].alias("end_ts"))))
+    j = j.withColumn("last", last)
+    start = F.greatest(F.coalesce("last.start_ts", "own_start"), F.col("period_start").cast("timestamp_ntz"))
+    end = F.least(F.coalesce("last.end_ts", "own_end"), F.col("period_end").cast("timestamp_ntz"), ntz(as_of + dt.timedelta(days=1)))
+    shared = F.greatest(micros_between(start, end), F.lit(0)).cast("decimal(20,0)")
+    expected = r(shared * F.coalesce(F.col("price"), F.lit(0)).cast("decimal(18,4)") / F.lit(86_400_000_000).cast("decimal(11,0)"), 2)
+    listings = j.withColumn("expected", expected)
+    ahead = F.when(F.col("price").isNotNull() & (F.col("charge") > F.col("expected")), F.col("campaign_id"))
+    return listings.groupBy("store_id", "period_id", "period_start", "period_end").agg(
+        F.sum("charge").cast("decimal(38,4)").alias("charge"), F.sum("expected").cast("decimal(38,2)").alias("expected"), F.array_sort(F.collect_set(ahead)).alias("ahead"))

@@ -78,6 +78,11 @@ SCHEMAS: dict[str, str] = {
         f"period_end_ts timestamp_ntz, country string, free_days {MONEY}, charge {MONEY}"
     ),
     "search_log": "search_id bigint, search_ts timestamp_ntz, user_id bigint, city_name string, query string",
+    "report_rosters": (
+        "entry_id bigint, report_id bigint, partner_id bigint, store_id bigint, display_name string, "
+        "short_name string, city_name string"
+    ),
+    "code_labels": "label_id bigint, domain string, code string, locale string, label string, revised_ts timestamp_ntz",
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "stores", "order_facts", "order_money", "order_details", "basket_items", "redemptions", "promo_campaigns",
-    "store_days", "availability_log", "ad_campaigns", "ad_charges", "search_log",
+    "store_days", "availability_log", "ad_campaigns", "ad_charges", "search_log", "report_rosters", "code_labels",
 ]
 
 
