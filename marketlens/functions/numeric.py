@@ -37,12 +37,3 @@ def z(col: str | Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den``, NULL when the denominator is NULL or 0 (never raises under ANSI mode)."""
     return F.when(den != 0, num / den)
-
-
-def dec(value: str | int | float) -> Column:
-    return F.lit(Decimal(str(value)))
-
-
-def weighted(value: Column, weight: Column) -> Column:
-    """Order-weighted mean ``sum(value × weight) / sum(weight)`` as an aggregate expression."""
-    return ratio(F.sum(value * weight), F.sum(weight))

@@ -41,13 +41,15 @@ def change_pct(cur: Column, prev: Column) -> Column:
     return F.when(prev != 0, (cur - prev) * 100.0 / F.abs(prev)).cast("double")
 
 
-def select_stores(directory: DataFrame, cities: list[str] | None = None, store_ids: list[int] | None = None) -> DataFrame:
+def select_stores(
+    directory: DataFrame, cities: list[str] | None = None, store_ids: list[int] | None = None, city: str = "city"
+) -> DataFrame:
     """Stores chosen for a report: explicit store ids override cities; no selection means all.
     Apply the result to other tables with a ``left_semi`` join on ``store_id``."""
     if store_ids:
         return directory.where(F.col("store_id").isin(list(store_ids)))
     if cities:
-        return directory.where(F.col("city").isin(list(cities)))
+        return directory.where(F.trim(city).isin(list(cities)))
     return directory
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import DEFAULT_AS_OF, monday_of, month_start, week_start
+from marketlens.functions.labels import current_labels, decode_labels
 from marketlens.functions.text import redact
 from marketlens.operators import customers, finance, items, network, operations, promotions, quality
 from marketlens.operators import orders as order_ops
@@ -52,18 +53,22 @@ ORDER_COLUMNS = [
 
 
 def chain_report(
-    t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT_AS_OF, current: DataFrame | None = None
+    t: Tables, preset: str, out_base: str, as_of: dt.date = DEFAULT_AS_OF, current: DataFrame | None = None,
+    store_ids: list[int] | None = None, cities: list[str] | None = None, locale: str | None = None,
 ) -> DataFrame:
     """Compute, write and return the JSON documents of the chosen preset: one per partner and
     period (week or month), plus one per partner for partner-level sections (period NULL).
 
     ``current`` is the current-orders table where one is published; else the versions are reduced here.
-    A preset without the running week sees no order dated in it."""
+    A preset without the running week sees no order dated in it. ``store_ids`` or ``cities`` restrict the report
+    to those stores, and ``locale`` shows codes in the order lists as labels of that language."""
     cfg = PRESETS[preset]
     days, drop = cfg["days"], cfg["drop_running_week"]
-    stores = t.stores
+    stores = network.select_stores(t.stores, cities, store_ids, city="city_name")
+    roster = stores if store_ids or cities else None
+    labels = current_labels(t.code_labels, locale) if locale else None
     current = current_orders(t.order_facts) if current is None else current
-    orders = order_ops.scope_orders(current, as_of, days, drop_running_week=drop).select(*ORDER_COLUMNS)
+    orders = order_ops.scope_orders(current, as_of, days, drop_running_week=drop, roster=roster).select(*ORDER_COLUMNS)
     orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
     money = money_rows(t.order_money)
     details = t.order_details
@@ -89,6 +94,7 @@ def chain_report(
         "ops_trend": operations.ops_trend(nk, ops_weekly),
         "alerts": network.kpi_alerts(nk, nops),
         "scorecard": network.store_scorecard(weekly, stores, effective),
+        "changes": network.with_partner(network.period_change(weekly, stores), stores),
         "revenue": network.revenue_summary(revenue, stores),
         "complaints": _per_partner_counts(quality.complaint_orders(orders, details, as_of, days), stores, "complaints"),
         "cancellations": _per_partner_counts(
@@ -119,15 +125,17 @@ def chain_report(
         sections["campaigns"] = summary
         sections["campaign_trend"] = promotions.campaign_spend_trend(nk, cw, stores)
         sections["budgets"] = promotions.budget_utilisation(summary, cw, stores)
+        ledger = finance.order_ledger_all_states(orders, money, as_of, days)
+        sections["ledger_totals"] = network.with_partner(finance.ledger_totals(ledger), stores)
         sections["top_items_monthly"] = network.with_partner(
             items.top_items_monthly(top_items), stores
         )
-        for k in ["monthly_kpis", "monthly_ops", "monthly_revenue", "campaigns", "budgets", "top_items_monthly"]:
+        for k in ["monthly_kpis", "monthly_ops", "monthly_revenue", "campaigns", "budgets", "top_items_monthly", "ledger_totals"]:
             order[k] = ["month_start"]
     docs = sinks.to_documents({k: _with_period(v) for k, v in sections.items()}, ["partner_id", "period"], order)
     docs = docs.withColumn("preset", F.lit(preset)).withColumn("as_of", F.lit(as_of))
     path = sinks.publish(docs, out_base, "documents", partition_by=["partner_id"], fmt="json")
-    _write_extracts(t, preset, orders, money, details, out_base, as_of, days)
+    _write_extracts(t, preset, stores, orders, money, details, out_base, as_of, days, labels)
     for df in shared:
         df.unpersist()
     orders.unpersist()
@@ -159,8 +167,7 @@ def _with_period(df: DataFrame) -> DataFrame:
     return df.withColumn("period", F.lit(None).cast("date"))
 
 
-def _write_extracts(t, preset, orders, money, details, out_base, as_of, days) -> None:
-    stores = t.stores
+def _write_extracts(t, preset, stores, orders, money, details, out_base, as_of, days, labels) -> None:
     newest = [F.col("order_date").desc(), F.col("order_id").desc()]
     if preset == "yearly":
         ledger = finance.order_ledger_all_states(orders, money, as_of, days)
@@ -174,13 +181,17 @@ def _write_extracts(t, preset, orders, money, details, out_base, as_of, days) ->
     narrated = complaints.join(quality.complaint_narratives(complaints), "order_id", "left").drop(
         "rating_comment", "failure_comment", "success_comment"
     )
+    if labels is not None:
+        narrated = decode_labels(narrated, labels, {"state": "state", "problem_type": "problem_type", "at_fault": "at_fault"})
     sinks.publish(network.with_partner(narrated, stores, "left"), out_base, "complaints",
                   partition_by=["partner_id"], sort_within=newest)
     cancelled = quality.cancelled_orders(orders, details, as_of, days).withColumn(
         "failure_comment", redact("failure_comment")
     )
+    if labels is not None:
+        cancelled = decode_labels(cancelled, labels, {"state": "state", "reason": "cancel_reason"})
     sinks.publish(network.with_partner(cancelled, stores, "left"), out_base, "cancelled",
                   partition_by=["partner_id"], sort_within=newest)
     if preset == "extended":
         events = operations.availability_events(t.availability_log, as_of=as_of, weeks=len(_full_weeks(as_of, days)))
-        sinks.publish(network.with_partner(events, stores, "left"), out_base, "status_log", partition_by=["partner_id"])
+        sinks.publish(network.with_partner(events, stores), out_base, "status_log", partition_by=["partner_id"])

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from marketlens.functions.calendar import week_monday_from_label, with_calendar
-from marketlens.functions.labels import decode_labels
+from marketlens.functions.labels import current_labels, decode_labels
 from marketlens.operators.advertising import filter_overlapping
 from marketlens.operators.network import select_stores
 from marketlens.operators.orders import scope_orders
@@ -34,13 +34,15 @@ def test_conform_table(spark):
 
 
 def test_decode_labels(spark):
-    df = spark.createDataFrame([(1, "STORE", "late_delivery"), (2, "courier", "other"), (3, None, None)],
-                               "id bigint, at_fault string, problem_type string")
-    labels = spark.createDataFrame([("fault", "store", "Store"), ("problem", "late_delivery", "Late delivery")],
-                                   "domain string, code string, label string")
-    out = decode_labels(df, labels, {"at_fault": "fault", "problem_type": "problem"}, lower_first=("at_fault",))
-    got = {r.id: (r.at_fault, r.problem_type) for r in out.collect()}
-    assert got == {1: ("Store", "Late delivery"), 2: ("courier", "other"), 3: (None, None)}
+    """The newest revision in the language counts; codes match whatever their case and padding."""
+    labels = table(spark, "code_labels", [
+        {"label_id": k, "domain": d, "code": c, "locale": lang, "label": text, "revised_ts": dt.datetime(2025, 1, day)}
+        for k, (d, c, lang, text, day) in enumerate([
+            ("fault", " STORE ", "en", "Shop", 1), ("fault", "store", "en", "Store", 2), ("fault", "store", "uk", "Кухня", 3),
+            ("fault", "rider", "en", "Courier", 1), ("fault", "rider", "en", None, 2), ("problem", "cold", "en", "Cold", 1)])])
+    df = spark.createDataFrame([(1, "Store", "cold"), (2, "rider", "wet"), (3, None, "store")], "id int, at_fault string, problem string")
+    out = decode_labels(df, current_labels(labels, "en"), {"at_fault": "fault", "problem": "problem"})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "Store", "Cold"), (2, "rider", "wet"), (3, None, "store")]
 
 
 def test_select_stores_and_roster(spark):

@@ -107,3 +107,16 @@ def test_cohort_export_holds_every_section(spark, sf001):
     assert counts["stores"] == jobs.cohort_stores(spark, sf001).count()
     assert counts["traits"] == jobs.cohort_sizes(spark, sf001).count()
     assert counts.get("deal_orders", 0) == jobs.deal_orders(spark, sf001).count()
+
+
+def test_report_for_chosen_stores_with_labels(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    chosen = [r.store_id for r in t.stores.orderBy("store_id").limit(3).collect()]
+    docs = _sections(chain_report.chain_report(t, "basic", str(tmp_path), store_ids=chosen, locale="uk-UA"))
+    listed = {row["store_id"] for (name, _, _), rows in docs.items() if name == "top_items" for row in rows}
+    assert listed and listed <= set(chosen)
+    cancelled = sinks.read_published(spark, str(tmp_path), "cancelled")
+    assert {r.store_id for r in cancelled.collect()} <= set(chosen)
+    whole = {r.order_id: r for r in jobs.incident_report(spark, sf001).collect()}
+    rows = cancelled.collect()
+    assert rows and all((r.state, r.reason) == (whole[r.order_id].state, whole[r.order_id].reason) for r in rows)
