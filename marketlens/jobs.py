@@ -8,6 +8,8 @@ operators' parameter defaults; call the operators directly to change them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from marketlens.operators import orders as order_ops
 from marketlens.plans import chain_report, other_reports, roster_report, sinks, store_report
 from marketlens.session import shared_root, stored
 from marketlens.sources import ingest
-from marketlens.sources.tables import SCHEMAS, Tables, current_orders, money_rows
+from marketlens.sources.tables import Tables, current_orders, money_rows
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -27,15 +29,13 @@ CURRENT_ORDERS_SETTING = "marketlens.orders.current"
 
 
 def _orders(t: Tables) -> DataFrame:
-    """Current order versions. When the session names a published current-orders table (the
-    output of ``order_facts_ingest``, partitioned by order date) in ``marketlens.orders.current``,
-    it is read directly: date filters then prune partitions and no job deduplicates versions
+    """Current order versions. When the session names the folder in which ``order_facts_ingest`` keeps
+    its tables in ``marketlens.orders.current``, the current orders there are read directly: date filters then prune partitions and no job deduplicates versions
     again. Otherwise the raw versions are reduced here, once per job."""
     if "_current_orders" not in t._cache:
         published = t.spark.conf.get(CURRENT_ORDERS_SETTING, None)
         if published:
-            cols = [c.split(" ")[0] for c in SCHEMAS["order_facts"].split(", ")]
-            t._cache["_current_orders"] = t.spark.read.parquet(published).select(*cols)
+            t._cache["_current_orders"] = ingest.order_tables(t.spark, published)[1].read().drop("version_count")
         else:
             t._cache["_current_orders"] = current_orders(t.order_facts)
     return t._cache["_current_orders"]
@@ -833,7 +833,7 @@ def order_facts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw order versions, quarantine bad rows, publish one current row per order."""
     t = _t(spark, data_dir)
     raw = ingest.read_raw(spark, t.path("order_facts"), "order_facts")
-    cur = ingest.order_facts_ingest(raw, _out(spark, "order_facts_ingest"))
+    cur = ingest.order_facts_ingest(raw, f"{_out(spark, 'order_facts_ingest')}/{uuid.uuid4().hex}")
     return cur.select("order_id", "store_id", "order_date", "state", "updated_ts", "gmv", "refunded", "version_count")
 
 

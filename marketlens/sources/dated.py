@@ -1,0 +1,57 @@
+"""Tables kept in one folder for each date, of which a batch rewrites only those it changes.
+
+A write goes to a new folder and then adds one row for each date to a log, which names the date's present
+folder. So readers see a batch at once or not at all, a stopped batch leaves the table as it was, and the
+other dates' files stay in place. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class DatedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str, date: str = "order_date"):
+        self.spark, self.root, self.schema, self.date = spark, root.rstrip("/"), schema, date
+
+    def folders(self) -> dict[dt.date, str]:
+        """The present folder of each date that has rows; as many entries as the table has days."""
+        try:
+            log = self.spark.read.schema("version bigint, day date, path string").parquet(f"{self.root}/_dates")
+        except AnalysisException:
+            return {}  # nothing written yet
+        newest = log.groupBy("day").agg(F.max_by("path", "version").alias("path"))
+        return {r.day: r.path for r in newest.where("path IS NOT NULL").collect()}
+
+    def read(self, days: set[dt.date] | None = None) -> DataFrame:
+        """The table, or only its rows of some ``days``."""
+        columns = self.spark.createDataFrame([], self.schema)
+        paths = sorted(path for day, path in self.folders().items() if days is None or day in days)
+        if not paths:
+            return columns
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*columns.columns)
+
+    def days_of(self, df: DataFrame) -> set[dt.date]:
+        return {r[0] for r in df.select(self.date).distinct().collect()}
+
+    def replace(self, rows: DataFrame, days: set[dt.date]) -> None:
+        """Make ``rows``, all dated in ``days``, the whole content of those days."""
+        if not days:
+            return
+        version = 1 + self._last_version()
+        folder = f"{self.root}/version={version}-{uuid.uuid4().hex[:8]}"
+        rows.repartitionByRange(self.date, F.xxhash64(*rows.columns)).write.partitionBy(self.date).parquet(folder)
+        filled = self.days_of(self.spark.read.schema(self.schema).parquet(folder))
+        entries = [(version, day, f"{folder}/{self.date}={day}" if day in filled else None) for day in sorted(days)]
+        self.spark.createDataFrame(entries, "version bigint, day date, path string").coalesce(1).write.mode("append").parquet(f"{self.root}/_dates")
+
+    def _last_version(self) -> int:
+        try:
+            return self.spark.read.schema("version bigint").parquet(f"{self.root}/_dates").agg(F.max("version")).first()[0] or 0
+        except AnalysisException:
+            return 0  # nothing written yet

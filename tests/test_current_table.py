@@ -1,16 +1,14 @@
 """Jobs read a published current-orders table when the session names one."""
 
 from marketlens import jobs
-from marketlens.plans import sinks
 from marketlens.sources import ingest
 
 
 def test_jobs_use_published_current_orders(spark, sf001, tmp_path):
     base = str(tmp_path / "ingest")
     ingest.order_facts_ingest(ingest.read_raw(spark, f"{sf001}/order_facts.parquet", "order_facts"), base)
-    path = sinks.latest_run(spark, base, "current")
     expected = sorted(tuple(r) for r in jobs.weekly_store_kpis(spark, sf001).collect())
-    spark.conf.set(jobs.CURRENT_ORDERS_SETTING, path)
+    spark.conf.set(jobs.CURRENT_ORDERS_SETTING, base)
     try:
         df = jobs.weekly_store_kpis(spark, sf001)
         plan = df._jdf.queryExecution().executedPlan().toString()
