@@ -27,8 +27,10 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Token lengths and clusters of equal texts (but for case and white space), packed by best fit."""
-    plain = F.regexp_replace(F.lower("text"), r"\s+", " ")
+    """Documents packed by their token lengths; texts equal but for case and white space form a cluster."""
+    plain = F.lower("text")
+    for space in " \n\t\r":
+        plain = F.replace(plain, F.lit(space))
     measured = tokens.token_lengths(documents.select("doc_id", "source", "text", F.xxhash64(plain).alias("cluster")))
     return packing.pack_documents(measured.select("doc_id", "source", "cluster", "n_tokens"))
 
