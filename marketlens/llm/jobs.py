@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import chat, decontamination, html_text, language, packing, quality, secret_scan, simhash, tokens, url_filter
+from marketlens.llm import chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter
 from marketlens.session import stored
 
 
@@ -27,12 +27,13 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Documents packed by their token lengths; texts equal but for case and white space form a cluster."""
+    """Documents packed by their token lengths; near copies, and texts equal but for case and white space, are kept apart."""
     plain = F.lower("text")
     for space in " \n\t\r":
         plain = F.replace(plain, F.lit(space))
     measured = tokens.token_lengths(documents.select("doc_id", "source", "text", F.xxhash64(plain).alias("cluster")))
-    return packing.pack_documents(measured.select("doc_id", "source", "cluster", "n_tokens"))
+    keyed = near_copies.with_copy_keys(measured).select("doc_id", "source", "cluster", "n_tokens", "copy_keys")
+    return packing.pack_documents(keyed, near="copy_keys")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

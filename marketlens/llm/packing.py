@@ -3,7 +3,8 @@
 Documents are dealt into shards of bounded size, and each shard is packed by best fit, longest
 document first. Its open sequences are ordered by the room they have left, and each carries two
 bitmaps: the sources and the duplicate clusters inside it. A document goes to the first sequence from
-the tightest upwards that has room and shares neither its source nor its cluster.
+the tightest upwards that has room and shares neither its source nor a cluster with it. A document can
+be in several clusters, so near copies are kept apart without first joining them into groups.
 """
 
 from __future__ import annotations
@@ -22,18 +23,22 @@ CAPACITY = 8192
 SHARD_DOCUMENTS = 4000
 
 
-def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[tuple[int, int]]:
-    """The sequence of each piece (length, source, cluster) and its place there, in the given order.
+def best_fit(pieces: list[tuple], capacity: int) -> list[tuple[int, int]]:
+    """The sequence of each piece (length, source, any number of clusters) and its place there, in the given order.
 
     Pieces are taken as they come, so callers sort them. A null source or cluster is in no conflict.
     """
-    bits: tuple[dict, dict] = ({}, {})
+    met = Counter(c for _, _, *own in pieces for c in set(own) if c is not None)
+    bits = ({}, {c: k for k, c in enumerate(c for c, n in met.items() if n > 1)})  # a cluster of one piece needs none
     room: list[tuple[int, int]] = []  # (left, sequence), tightest first
     sources, clusters, left = [], [], []
     placed = []
-    for length, source, cluster in pieces:
+    for length, source, *own in pieces:
         own_source = 0 if source is None else 1 << bits[0].setdefault(source, len(bits[0]))
-        own_cluster = 0 if cluster is None else 1 << bits[1].setdefault(cluster, len(bits[1]))
+        own_cluster = 0
+        for c in own:
+            if c in bits[1]:
+                own_cluster |= 1 << bits[1][c]
         at = bisect_left(room, (length, -1))
         while at < len(room) and (sources[room[at][1]] & own_source or clusters[room[at][1]] & own_cluster):
             at += 1
@@ -53,25 +58,27 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[tu
     return placed
 
 
-def _with_lanes(pieces: list[tuple], capacity: int) -> list[tuple[int, object, object]]:
-    """Length, source with the number of its bit, and cluster of each piece."""
+def _with_lanes(pieces: list[tuple], capacity: int) -> list[tuple]:
+    """Length, source with the number of its bit, and clusters of each piece."""
     sequences = ceil(sum(p[0] for p in pieces) / capacity)
     lanes = {source: ceil(n / sequences) for source, n in Counter(p[1] for p in pieces).items()}
     turn = defaultdict(count)
-    return [(size, source if source is None else (source, next(turn[source]) % lanes[source]), cluster) for size, source, cluster, *_ in pieces]
+    return [(size, source if source is None else (source, next(turn[source]) % lanes[source]), *own) for size, source, own, *_ in pieces]
 
 
-def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_id", length: str = "n_tokens", source: str = "source", cluster: str = "cluster") -> DataFrame:
+def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_id", length: str = "n_tokens", source: str = "source", cluster: str = "cluster", near: str | None = None) -> DataFrame:
     """Where each document goes: ``sequence_id``, ``place``, ``doc_id``, ``doc_start``, ``n_tokens``.
 
     A document longer than ``capacity`` is cut into full sequences and a rest that is packed like a short
     document; ``doc_start`` is the token of the document where a piece begins. A sequence holds at most
     one piece from each cluster, and from each source but the very large ones. Documents of length null or 0 are listed once with a
-    null ``sequence_id``. Documents of equal length go by id, and repeated rows are packed as copies of
+    null ``sequence_id``. ``near`` can name a column with an array of numbers; documents that have one of
+    them in common are near copies and go into different sequences too. Documents of equal length go by id, and repeated rows are packed as copies of
     each other. An empty table packs into an empty one.
     """
     rows = df.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(length), F.lit(0)).cast("bigint").alias("length"),
-                     F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"))
+                     F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"),
+                     (F.col(near) if near else F.lit(None)).cast("array<bigint>").alias("near"))
     shards = max(1, ceil(df.count() / SHARD_DOCUMENTS))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
 
@@ -85,13 +92,13 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_i
                 out[name].append(value)
 
         rests, full = [], 0
-        for doc, size, of, like in zip(*(documents[c] for c in ("doc_id", "length", "source", "cluster"))):
+        for doc, size, of, like, near_to in zip(*(documents[c] for c in ("doc_id", "length", "source", "cluster", "near"))):
             whole = size // capacity
             for k in range(whole):
                 put(doc, f"{number}-full-{full + k}", 0, k * capacity, capacity)
             full += whole
             if size % capacity:
-                rests.append((size % capacity, of, like, doc, whole * capacity))
+                rests.append((size % capacity, of, (like, *(near_to or ())), doc, whole * capacity))
             elif not size:
                 put(doc, None, None, 0, 0)
         rests.sort(key=lambda r: -r[0])
