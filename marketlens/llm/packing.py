@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from itertools import count
 from math import ceil
 
 import pyarrow as pa
@@ -58,20 +57,13 @@ def best_fit(pieces: list[tuple], capacity: int) -> list[tuple[int, int]]:
     return placed
 
 
-def _with_lanes(pieces: list[tuple], capacity: int) -> list[tuple]:
-    """Length, source with the number of its bit, and clusters of each piece."""
-    sequences = ceil(sum(p[0] for p in pieces) / capacity)
-    lanes = {source: ceil(n / sequences) for source, n in Counter(p[1] for p in pieces).items()}
-    turn = defaultdict(count)
-    return [(size, source if source is None else (source, next(turn[source]) % lanes[source]), *own) for size, source, own, *_ in pieces]
-
-
 def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_id", length: str = "n_tokens", source: str = "source", cluster: str = "cluster", near: str | None = None) -> DataFrame:
     """Where each document goes: ``sequence_id``, ``place``, ``doc_id``, ``doc_start``, ``n_tokens``.
 
     A document longer than ``capacity`` is cut into full sequences and a rest that is packed like a short
     document; ``doc_start`` is the token of the document where a piece begins. A sequence holds at most
-    one piece from each cluster, and from each source but the very large ones. Documents of length null or 0 are listed once with a
+    one piece from each cluster and from each source, so a source with a large share of the documents
+    leaves room unused. Documents of length null or 0 are listed once with a
     null ``sequence_id``. ``near`` can name a column with an array of numbers; documents that have one of
     them in common are near copies and go into different sequences too. Documents of equal length go by id, and repeated rows are packed as copies of
     each other. An empty table packs into an empty one.
@@ -102,7 +94,7 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_i
             elif not size:
                 put(doc, None, None, 0, 0)
         rests.sort(key=lambda r: -r[0])
-        for (size, _, _, doc, start), (sequence, place) in zip(rests, best_fit(_with_lanes(rests, capacity), capacity)):
+        for (size, _, _, doc, start), (sequence, place) in zip(rests, best_fit([(size, of, *own) for size, of, own, *_ in rests], capacity)):
             put(doc, f"{number}-{sequence}", place, start, size)
         return pa.table(dict(out), schema=kinds)
 

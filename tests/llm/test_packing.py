@@ -57,6 +57,16 @@ def test_whole_documents_are_packed_once(spark, monkeypatch):
         assert len({clusters[r.doc_id] for r in inside}) == len(inside)
 
 
+def test_a_sequence_holds_one_document_of_each_source(spark):
+    """One source has half of the documents, the others a tenth each."""
+    rows = [(k, 10, "large" if k % 2 else f"s{k % 10}", str(k)) for k in range(200)]
+    sources = defaultdict(list)
+    for r in packed(spark, rows):
+        sources[r.sequence_id].append(rows[r.doc_id][2])
+    assert sum(map(len, sources.values())) == 200
+    assert all(len(set(inside)) == len(inside) for inside in sources.values())
+
+
 def test_odd_rows(spark):
     found = packed(spark, [(1, None, None, None), (2, 0, "a", "b"), (None, 10, None, None), (3, 10, None, None), (3, 10, None, None)])
     assert sorted((r.doc_id or 0, r.sequence_id is None, r.n_tokens) for r in found) == [(0, False, 10), (1, True, 0), (2, True, 0), (3, False, 10), (3, False, 10)]
