@@ -148,6 +148,11 @@ def identify_language(df: DataFrame, prototypes: dict[str, list[float]], text: s
 
 
 def keep_recognised(df: DataFrame, prototypes: dict[str, list[float]], text: str = "text") -> DataFrame:
-    """The rows of ``df`` in which a language is recognised, with their columns as they were."""
+    """The rows of ``df`` in which a language is recognised, with their columns as they were.
+
+    Without prototypes no language can be told from another, and every text with a letter stays.
+    """
+    if not prototypes:
+        return df.where(F.col(text).rlike(r"\p{L}"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.col(text).alias("_text"))
     return identify_language(rows, prototypes, "_text").where(F.col("lang_pred") != UNKNOWN).select("_row.*")

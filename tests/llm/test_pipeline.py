@@ -25,6 +25,13 @@ def test_stages_keep_the_columns_and_take_effect(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()} == {3, 5, 6}
 
 
+def test_texts_stay_when_no_row_names_its_language(spark, tmp_path):
+    docs = documents(spark, [None, "", "12 !?", "the cats", "é", "\u732b 1"])
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {3, 4, 5}
+
+
 def test_whole_run(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     ids = {r.doc_id for r in packed.collect()}
