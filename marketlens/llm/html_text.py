@@ -8,6 +8,7 @@ block takes the decision of the nearest decided one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -87,6 +88,7 @@ def split_blocks(html: str) -> list[Block]:
     """The page's texts between block elements, in page order."""
     blocks: list[Block] = []
     within = [("", False, False)]  # open elements: name, inside an aside, inside an article
+    unclosed = Counter()  # how many of them have each name
     flat = False  # the present paragraph or heading is itself marked as an aside
     parts: list[str] = []
     linked, link_from = 0, None
@@ -121,9 +123,12 @@ def split_blocks(html: str) -> list[Block]:
                 _, aside, article = within[-1]
                 aside = aside or _marked_aside(name, m["attributes"], article)
                 within.append((name, aside, article or name in ("article", "main")))
-            elif any(name == w[0] for w in within[-50:]):
-                while within.pop()[0] != name:
-                    pass
+                unclosed[name] += 1
+            elif unclosed[name]:
+                closed = None
+                while closed != name:
+                    closed = within.pop()[0]
+                    unclosed[closed] -= 1
     parts.append(html[at:])
     close()
     return blocks

@@ -20,6 +20,7 @@ CASES = [
     (f"<article><p>x</p></article><form>{LONG}</form>", "x"),
     (f"<p class='with-sidebar'>{LONG}</p><p class=ad>{LONG}</p>", LONG),
     ("<nav>Menu</nav><script>only()", ""),
+    (f"<nav>{'<div>Menu' * 60}</nav><p>{LONG}</p>", LONG),
     ("<p>a < b and <b title='>'>c</b></p>", "a < b and c"),
 ]
 
