@@ -72,7 +72,12 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_i
                      F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster"),
                      (F.col(near) if near else F.lit(None)).cast("array<bigint>").alias("near"))
     shards = max(1, ceil(df.count() / SHARD_DOCUMENTS))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
+    # Equal rows are counted and dealt in portions, as one hash would send all of them to one shard.
+    portion = max(1, SHARD_DOCUMENTS // 50)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    portions = counted.withColumn("portion", F.explode(F.expr(f"sequence(0, (copies - 1) div {portion})")))
+    dealt = portions.withColumn("copies", F.least(F.lit(portion), F.col("copies") - F.col("portion") * portion))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "portion"), F.lit(shards)))
 
     def pack(shard: pa.Table) -> pa.Table:
         documents = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("cluster", "ascending")]).to_pydict()
@@ -84,7 +89,8 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_i
                 out[name].append(value)
 
         rests, full = [], 0
-        for doc, size, of, like, near_to in zip(*(documents[c] for c in ("doc_id", "length", "source", "cluster", "near"))):
+        each = zip(*(documents[c] for c in ("doc_id", "length", "source", "cluster", "near", "copies")))
+        for doc, size, of, like, near_to in (row for *row, copies in each for _ in range(copies)):
             whole = size // capacity
             for k in range(whole):
                 put(doc, f"{number}-full-{full + k}", 0, k * capacity, capacity)

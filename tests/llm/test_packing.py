@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from marketlens.llm import packing
 
@@ -67,6 +67,15 @@ def test_a_sequence_holds_one_document_of_each_source(spark):
     assert all(len(set(inside)) == len(inside) for inside in sources.values())
 
 
+def test_repeated_rows_are_dealt_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
+    found = packed(spark, [(1, 10, "a", "x")] * 301 + [(None, 10, "b", "y")] * 300)
+    assert Counter(r.doc_id for r in found) == {1: 301, None: 300}
+    for doc in (1, None):
+        shards = Counter(r.sequence_id.split("-")[0] for r in found if r.doc_id == doc)
+        assert max(shards.values()) <= 100
+
+
 def test_odd_rows(spark):
     found = packed(spark, [(1, None, None, None), (2, 0, "a", "b"), (None, 10, None, None), (3, 10, None, None), (3, 10, None, None)])
     assert sorted((r.doc_id or 0, r.sequence_id is None, r.n_tokens) for r in found) == [(0, False, 10), (1, True, 0), (2, True, 0), (3, False, 10), (3, False, 10)]
