@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter
+from marketlens.llm import bpe, chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter
 from marketlens.session import stored
 
 
@@ -108,3 +108,12 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     pages = html_text.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def bpe_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and digests of their ids and of the text they decode to."""
+    encoded = bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return bpe.decode_tokens(encoded).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
