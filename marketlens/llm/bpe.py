@@ -10,6 +10,8 @@ reaches over white space, so there both chunks' tokens agree with those of the w
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +27,16 @@ WINDOW = 16
 #: Mean length of a chunk in bytes.
 CHUNK = 512
 #: What a Python worker remembers before it starts afresh, and the longest entries; bounds its memory.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 60_000, 800_000
+REMEMBERED_CHUNKS, REMEMBERED_WORDS = 40_000, 500_000
 LONGEST_CHUNK, LONGEST_WORD = 4096, 64
 SPACES = b" \t\n\r\v\f"
 
+#: Latin letters that stay letters in lower case, and marks that never join a letter before them.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]*)")
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Byte-level vocabularies write the bytes that can't be printed as the characters from 256 on.
+_BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 _VALUES = np.random.default_rng(12).integers(0, 1 << 32, 256, np.uint32)
 _BASE = 0x9E3779B1
 
@@ -43,34 +51,49 @@ def cuts(data: bytes, mean: int) -> list[int]:
     return (np.flatnonzero(sums < (1 << 32) // mean) + 1).tolist()
 
 
-class ChunkEncoder:
-    """Gives texts' token ids, packed as 32-bit numbers, as the library does without added special tokens."""
+class WordEncoder(dict):
+    """Maps a word, which is a span between white space, to its token ids, packed as 32-bit numbers."""
 
-    def __init__(self, vocabulary_file: str, mean: int = CHUNK):
+    def __init__(self, vocabulary_file: str):
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.mean = mean
-        self.words: dict[bytes, bytes] = {b"": b""}
-        self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
+        self.model = self.tokenizer.model
         for space in SPACES.decode():
-            if self._ids(f"a's{space}'s!{space}{space}b".encode()) != b"".join(map(self._ids, (b"a's", b"'s!", b"b"))):
+            if self._ids(f"a's{space}'s!{space}{space}b") != b"".join(map(self._ids, ("a's", "'s!", "b"))):
                 raise ValueError(f"{vocabulary_file} has tokens that depend on what stands beyond white space")
-
-    def _ids(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.int32).tobytes()
-
-    def _word(self, word: bytes) -> bytes:
-        """Ids of a word, which is a span between white space."""
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self._ids(word)
-            if len(word) <= LONGEST_WORD:
-                if len(self.words) >= REMEMBERED_WORDS:
-                    self.words = {b"": b""}
-                self.words[word] = ids
+        if any(self._letters(word) != self._ids(word) for word in ("Keys", "ÉTUDES", "überſtraße", "żółć")):
+            raise ValueError(f"{vocabulary_file} doesn't take lower-cased words as bytes")
+
+    def _ids(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of plain letters, by the merges alone."""
+        spelled = word.lower()
+        if not spelled.isascii():
+            spelled = spelled.encode().decode("latin-1").translate(_BYTES)
+        return array("i", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = _PLAIN.fullmatch(text)
+        ids = self._letters(plain[1]) + self[plain[2].encode()] if plain else self._ids(text)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
+
+class ChunkEncoder:
+    """Gives texts' token ids, packed as 32-bit numbers, as the library does without added special tokens."""
+
+    def __init__(self, vocabulary_file: str, mean: int = CHUNK):
+        self.words = WordEncoder(vocabulary_file)
+        self.mean = mean
+        self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
+
     def _encoded(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
         """A chunk's bytes before its first white space, the ids up to its last one, and the bytes after
         that; None if it has no white space."""
@@ -79,7 +102,7 @@ class ChunkEncoder:
             return None
         first = words.pop(0) if words and chunk[0] not in SPACES else b""
         last = words.pop() if words and chunk[-1] not in SPACES else b""
-        return first, b"".join(map(self._word, words)), last
+        return first, b"".join(map(self.words.__getitem__, words)), last
 
     def encode(self, text: str) -> bytes:
         data = text.encode()
@@ -100,9 +123,9 @@ class ChunkEncoder:
                 span.append(chunk)
                 continue
             first, inner, last = parts
-            ids += self._word(b"".join([*span, first])), inner
+            ids += self.words[b"".join([*span, first])], inner
             span = [last]
-        return b"".join([*ids, self._word(b"".join(span))])
+        return b"".join([*ids, self.words[b"".join(span)]])
 
 
 @lru_cache(maxsize=2)
@@ -143,7 +166,7 @@ def decode_tokens(df: DataFrame, vocabulary_file: str | None = None) -> DataFram
     path = vocabulary_file or default_vocabulary()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = encoder(path).tokenizer
+        tokenizer = encoder(path).words.tokenizer
         for rows in batches:
             yield pa.array([tokenizer.decode(ids or [], skip_special_tokens=False) for ids in rows.to_pylist()], pa.string())
 

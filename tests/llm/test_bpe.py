@@ -25,6 +25,11 @@ def test_ids_equal_the_librarys(text):
     assert ids == library_ids(text)
 
 
+def test_each_latin_letter():
+    words = [f"Ab{chr(code)}{chr(code)}c{end}" for code in range(0xA1, 0x250) for end in ("", ".,")]
+    assert [memoryview(OFTEN_CUT.encode(word)).cast("i").tolist() for word in words] == [library_ids(word) for word in words]
+
+
 def test_shared_passage_is_cut_alike():
     passage = " ".join(f"word{k}" for k in range(400))
     one, other = ("x" * 37 + passage).encode(), ("another beginning " + passage).encode()
