@@ -166,8 +166,10 @@ def decode_tokens(df: DataFrame, vocabulary_file: str | None = None) -> DataFram
     path = vocabulary_file or default_vocabulary()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = encoder(path).words.tokenizer
+        tokenizer = Tokenizer.from_file(path)
         for rows in batches:
-            yield pa.array([tokenizer.decode(ids or [], skip_special_tokens=False) for ids in rows.to_pylist()], pa.string())
+            # One row's numbers at a time: as Python objects, those of a whole batch take ten times the room.
+            ids = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
+            yield pa.array([tokenizer.decode(row, skip_special_tokens=False) for row in ids], pa.string())
 
     return df.withColumn("decoded", F.arrow_udf(decode, "string").asNondeterministic()(F.col("token_ids")))
