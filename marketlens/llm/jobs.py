@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter
+from marketlens.llm import bpe, chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter, vectors, whitening
 from marketlens.session import stored
 
 
@@ -117,3 +117,12 @@ def bpe_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every whole embedding's first 16 principal components with unit variance, one row for each."""
+    whole = vectors.with_whole_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    found = whitening.whiten(whole.select("vec_id", vectors.scaled("embedding", 64, 1_000_000).alias("vector")))
+    each = F.arrays_zip("whitened", "explained")
+    return found.select("vec_id", "n", "deviation", F.posexplode(each).alias("at", "each"), "identity_error").select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "each.whitened", "each.explained", "identity_error")
