@@ -124,5 +124,5 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = vectors.with_whole_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     found = whitening.whiten(whole.select("vec_id", vectors.scaled("embedding", 64, 1_000_000).alias("vector")))
     each = F.arrays_zip("whitened", "explained")
-    return found.select("vec_id", "n", "deviation", F.posexplode(each).alias("at", "each"), "identity_error").select(
+    return found.select("vec_id", "n", F.col("deviation").cast("bigint"), F.posexplode(each).alias("at", "each"), "identity_error").select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "each.whitened", "each.explained", "identity_error")

@@ -9,6 +9,7 @@ as a small problem of their own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +18,59 @@ from pyspark.sql import functions as F
 
 from marketlens.session import stored
 
-#: Refinement steps; each about doubles the number of right digits, so six or seven are enough.
-STEPS = 20
+#: Most refinement steps; each about doubles the number of right digits.
+STEPS = 12
 WIDE = np.longdouble
+DEVIATION = pa.decimal128(38, 0)
 EXACT = 2.0 ** 53  # whole numbers up to this are exact as doubles
 
 
 def refined_eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues in falling order and unit eigenvectors (as columns) of a symmetric matrix."""
-    a = matrix.astype(WIDE)
-    size = max(float(np.abs(a).max()), np.finfo(np.float64).tiny)
-    a = a / size
+    axes = _eigenvectors(matrix.astype(WIDE))
+    values = ((matrix @ axes) * axes).sum(0)
+    order = np.argsort(-values, kind="stable")
+    return values[order].astype(np.float64), axes[:, order].astype(np.float64)
+
+
+def _eigenvectors(a: np.ndarray) -> np.ndarray:
+    """Eigenvectors in extended precision, in no order.
+
+    Eigenvalues closer than single precision can part are first refined as one space. The matrix within such a
+    space, less its mean eigenvalue, is small, so that scaling it up parts them: it is solved in the same way.
+    """
     one = np.eye(len(a), dtype=WIDE)
+    size = np.abs(a).max()
+    if size == 0:
+        return one
+    a = a / size
+    width = min(1e-4, 0.25 / len(a))
     x = np.linalg.eigh(a.astype(np.float32))[1].astype(WIDE)
     for _ in range(STEPS):
         skew = one - x.T @ x
         seen = x.T @ a @ x
         values = np.diag(seen) / (1 - np.diag(skew))
-        rest = seen - np.diag(values)
-        error = np.sqrt((rest ** 2).sum()) + np.sqrt((a ** 2).sum() * (skew ** 2).sum())
-        print(error, np.abs(skew).max())
-        if error <= 8 * len(a) * np.finfo(WIDE).eps:
+        cluster = _clusters(values, width)
+        close = cluster[:, None] == cluster[None, :]
+        gaps = np.where(close, 1, values[None, :] - values[:, None])
+        change = np.where(close, skew / 2, (seen + values[None, :] * skew) / gaps)
+        x = x + x @ change
+        if np.abs(change).max() < 1e-10:  # what is left is about its square
             break
-        gaps = values[None, :] - values[:, None]
-        width = 64 * error  # beyond it, a correction is small against one, so that its square hardly matters
-        close = np.abs(gaps) <= width
-        x = x + x @ np.where(close, skew / 2, (seen + values[None, :] * skew) / np.where(close, 1, gaps))
-        for members in _clusters(values, width):
-            part = x[:, members]
-            inner = part.T @ ((a - values[members].mean() * one) @ part)
-            scale = np.abs(inner).max() or 1
-            x[:, members] = part @ np.linalg.eigh((inner / scale).astype(np.float64))[1].astype(WIDE)
-    x = x / np.sqrt((x ** 2).sum(0))
-    values = ((a @ x) * x).sum(0)
-    order = np.argsort(-values, kind="stable")
-    return (values[order] * size).astype(np.float64), x[:, order].astype(np.float64)
+    for members in (np.flatnonzero(cluster == k) for k in range(cluster.max() + 1)):
+        part = x[:, members]
+        inner = part.T @ (a @ part - values[members].mean() * part)
+        if len(members) > 1 and np.abs(inner).max() > 8 * len(a) * np.finfo(WIDE).eps:
+            x[:, members] = part @ _eigenvectors((inner + inner.T) / 2)
+    return x
 
 
-def _clusters(values: np.ndarray, width: float) -> list[np.ndarray]:
-    """Groups of two or more eigenvalues in which each is within ``width`` of the next."""
+def _clusters(values: np.ndarray, width: float) -> np.ndarray:
+    """The number of each eigenvalue's group; in a group, each is within ``width`` of the next."""
     order = np.argsort(values)
-    groups = np.split(order, np.flatnonzero(np.diff(values[order]) > width) + 1)
-    return [g for g in groups if len(g) > 1]
+    numbers = np.empty(len(values), int)
+    numbers[order] = np.cumsum([0, *(np.diff(values[order]) > width)])
+    return numbers
 
 
 def products(rows: np.ndarray) -> np.ndarray:
@@ -103,7 +115,6 @@ def whiten(df: DataFrame, components: int = 16, vector: str = "vector") -> DataF
     largest entry by which the distinct vectors' whitened covariance differs from the identity). Columns of
     ``df`` with these names are replaced. Components without variance are left out; if all rows are copies of
     one vector, the arrays are empty. Repeated rows repeat their result, and an empty table gives an empty one.
-    A ``deviation`` beyond 64 bits is an error.
     """
     distinct = stored(df.select(F.col(vector).alias("vector")).distinct(), "distinct-vectors")
     n = distinct.count()
@@ -141,14 +152,15 @@ def whiten(df: DataFrame, components: int = 16, vector: str = "vector") -> DataF
         for vectors in batches:
             rows = _matrix(vectors) if len(vectors) else np.zeros((0, dims), np.int64)
             apart = deviations(rows)
-            if len(rows) and (apart.astype(np.float64) ** 2).sum(1).max() >= 2.0 ** 63:
-                raise OverflowError("a vector's deviation doesn't fit 64 bits")
+            if float(np.abs(apart).max(initial=0)) ** 2 * dims >= EXACT:
+                apart = apart.astype(object)
+            squares = pa.array([Decimal(int(v)) for v in (apart ** 2).sum(1)], DEVIATION)
             ends = np.arange(0, (len(rows) + 1) * kept, kept, np.int32) if kept else np.zeros(len(rows) + 1, np.int32)
             flat = pa.array(whitened(rows).ravel(), pa.float64())
             yield pa.StructArray.from_arrays(
-                [pa.array((apart ** 2).sum(1), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat)], ["deviation", "whitened"])
+                [squares, pa.ListArray.from_arrays(pa.array(ends), flat)], ["deviation", "whitened"])
 
-    found = F.arrow_udf(project, "deviation bigint, whitened array<double>").asNondeterministic()
+    found = F.arrow_udf(project, "deviation decimal(38,0), whitened array<double>").asNondeterministic()
     shares = F.array(*[F.lit(float(v / trace)) for v in values[:kept]]).cast("array<double>")
     return df.withColumn("_found", found(F.col(vector))).withColumns({
         "n": F.lit(n).cast("bigint"), "deviation": F.col("_found.deviation"), "whitened": F.col("_found.whitened"),

@@ -34,7 +34,7 @@ def test_products_are_exact():
 def test_whitened_rows(spark):
     rng = np.random.default_rng(5)
     made = rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6))
-    odd = [(900, None), (901, [1.0, None, 0, 0, 0, 0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (904, []), (905, [1.0, 2.0])]
+    odd = [(900, None), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (904, []), (905, [1.0, 2.0])]
     rows = [(k, v) for k, v in enumerate(made.tolist())] + [(500 + k, made[0].tolist()) for k in range(200)] + odd
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").withColumn("n", F.lit("an older column"))
     whole = with_whole_vectors(df).withColumn("vector", scaled("embedding", 64, 1_000_000))
@@ -62,3 +62,9 @@ def test_without_variance(spark):
     line = whiten(spark.createDataFrame([(1, [0, 5]), (2, [2, 5])], schema)).orderBy("vec_id").collect()
     assert [abs(r.whitened[0]) for r in line] == [1, 1] and len(line[0].whitened) == 1
     assert whiten(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_deviation_beyond_64_bits(spark):
+    far = 10 ** 11
+    rows = whiten(spark.createDataFrame([(1, [far, 0]), (2, [-far, 0]), (3, [0, 3])], "vec_id bigint, vector array<bigint>")).collect()
+    assert {r.vec_id: int(r.deviation) for r in rows} == {1: 9 * far ** 2 + 9, 2: 9 * far ** 2 + 9, 3: 36}
