@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, chat, decontamination, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter, vectors, whitening
+from marketlens.llm import bpe, chat, decontamination, hard_negatives, html_text, language, near_copies, packing, quality, secret_scan, simhash, tokens, url_filter, vectors, whitening
 from marketlens.session import stored
 
 
@@ -119,6 +119,13 @@ def bpe_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by inner products of components in steps of 1/256."""
+    whole = vectors.with_whole_vectors(embeddings.select("vec_id", "label", "embedding").where("label IS NOT NULL"))
+    scaled = whole.select("vec_id", "label", vectors.scaled("embedding", 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(scaled, is_anchor=F.col("vec_id") % 100 == 0)
+
+
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole embedding's first 16 principal components with unit variance, one row for each."""
     whole = vectors.with_whole_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
