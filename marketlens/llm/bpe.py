@@ -29,6 +29,8 @@ CHUNK = 512
 #: What a Python worker remembers before it starts afresh, and the longest entries; bounds its memory.
 REMEMBERED_CHUNKS, REMEMBERED_WORDS = 40_000, 500_000
 LONGEST_CHUNK, LONGEST_WORD = 4096, 64
+#: Rows whose results are returned together. Spark may send thousands of long texts at once.
+ROWS = 200
 SPACES = b" \t\n\r\v\f"
 
 #: Latin letters that stay letters in lower case, and marks that never join a letter before them.
@@ -133,6 +135,11 @@ def encoder(vocabulary_file: str) -> ChunkEncoder:
     return ChunkEncoder(vocabulary_file)
 
 
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, len(batch), ROWS))
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
@@ -148,7 +155,7 @@ def encode_texts(df: DataFrame, text: str = "text", vocabulary_file: str | None
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = encoder(path)
-        for texts in batches:
+        for texts in _in_parts(batches):
             packed = [known.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
             numbers = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
@@ -167,7 +174,7 @@ def decode_tokens(df: DataFrame, vocabulary_file: str | None = None) -> DataFram
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_file(path)
-        for rows in batches:
+        for rows in _in_parts(batches):
             # One row's numbers at a time: as Python objects, those of a whole batch take ten times the room.
             ids = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
             yield pa.array([tokenizer.decode(row, skip_special_tokens=False) for row in ids], pa.string())
