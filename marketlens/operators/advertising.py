@@ -21,7 +21,7 @@ DEFAULT_COUNTRY = "RO"
 DEFAULT_NOW = dt.datetime(2026, 2, 11)
 
 # A daily price: a number, optional white space, then a currency word starting with a letter.
-PRICE_PATTERN = r"^\s*(\d+(?:\.\d+)?)\s*(\p{L}\S*)$"
+PRICE_PATTERN = r"^\s*(\d+(?:\.\d+)?)\s*(\p{L}\S*)\z"
 
 
 def country_cities(stores: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -29,20 +29,24 @@ def country_cities(stores: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFra
     return stores.where(F.col("country") == country).select("city_id").distinct()
 
 
-def ad_prices(ad_campaigns: DataFrame) -> DataFrame:
-    """Each campaign's pricing text parsed into a daily price and an upper-cased currency.
+def daily_price() -> dict[str, Column]:
+    """``price`` and ``currency`` from a campaign's ``pricing``.
 
     Malformed JSON parses to NULL as a whole; a numeric or missing price, or text without a
-    currency word, gives NULL for both outputs.
+    currency word, gives NULL for both. So does, for the price alone, a number that is too large.
     """
     value = F.try_variant_get(F.try_parse_json("pricing"), "$.price", "variant")
     price = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     ok = price.rlike(PRICE_PATTERN)
-    return ad_campaigns.select(
-        "campaign_id",
-        F.when(ok, F.regexp_extract(price, PRICE_PATTERN, 1)).cast("decimal(18,4)").alias("price"),
-        F.when(ok, F.upper(F.regexp_extract(price, PRICE_PATTERN, 2))).alias("currency"),
-    )
+    return {
+        "price": F.when(ok, F.regexp_extract(price, PRICE_PATTERN, 1)).try_cast("decimal(18,4)"),
+        "currency": F.when(ok, F.upper(F.regexp_extract(price, PRICE_PATTERN, 2))),
+    }
+
+
+def ad_prices(ad_campaigns: DataFrame) -> DataFrame:
+    """Each campaign's pricing text parsed into a daily price and an upper-cased currency."""
+    return ad_campaigns.withColumns(daily_price()).select("campaign_id", "price", "currency")
 
 
 def segment_code() -> Column:
@@ -95,8 +99,7 @@ def ad_campaign_catalog(ad_campaigns: DataFrame, stores: DataFrame, country: str
     """One row per campaign of the country's stores and placement element (one NULL row when it has
     none), with store, dates, state, placement kind and parsed price."""
     local = stores.where(F.col("country") == country).select("store_id")
-    c = ad_campaigns.join(local, "store_id", "left_semi")
-    c = c.join(ad_prices(ad_campaigns), "campaign_id", "left")
+    c = ad_campaigns.join(local, "store_id", "left_semi").withColumns(daily_price())
     e = c.select("*", F.explode_outer("placements").alias("_p"))
     return e.select(
         "campaign_id", "store_id", placement_kind(F.col("_p.content_type")).alias("placement"),

@@ -57,7 +57,7 @@ def store_directory(
     weekly: DataFrame, scoped_orders: DataFrame, stores: DataFrame, include_idle: bool = True
 ) -> DataFrame:
     """Stores shown in a partner's report: name from ``stores`` (else the latest order's), city from
-    the latest order (else ``stores``), optionally with stores that have no orders."""
+    the latest order, optionally with stores that have no orders (and their city from ``stores``)."""
     seen = weekly.select("store_id").distinct().withColumn("has_orders", F.lit(True))
     latest = (
         scoped_orders.join(seen.select("store_id"), "store_id", "left_semi")
@@ -71,7 +71,7 @@ def store_directory(
         "partner_id",
         F.coalesce(F.trim("store_name"), F.trim("_o.store_name")).alias("name"),
         "short_name",
-        F.coalesce(F.trim("_o.city_name"), F.trim(s["city_name"])).alias("city"),
+        F.trim(F.when(F.col("has_orders"), F.col("_o.city_name")).otherwise(s["city_name"])).alias("city"),
         F.coalesce("has_orders", F.lit(False)).alias("has_orders"),
     )
 

@@ -5,6 +5,6 @@ WITH p AS (
   FROM ad_campaigns
 )
 SELECT campaign_id,
-  CASE WHEN regexp_full_match(price_text, '\s*(\d+(\.\d+)?)\s*(\p{L}\S*)') THEN CAST(regexp_extract(price_text, '^\s*(\d+(\.\d+)?)', 1) AS DECIMAL(18, 4)) END AS price,
+  CASE WHEN regexp_full_match(price_text, '\s*(\d+(\.\d+)?)\s*(\p{L}\S*)') THEN TRY_CAST(regexp_extract(price_text, '^\s*(\d+(\.\d+)?)', 1) AS DECIMAL(18, 4)) END AS price,
   CASE WHEN regexp_full_match(price_text, '\s*(\d+(\.\d+)?)\s*(\p{L}\S*)') THEN upper(regexp_extract(price_text, '^\s*\d+(\.\d+)?\s*(\S*)$', 2)) END AS currency
 FROM p

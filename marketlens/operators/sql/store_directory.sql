@@ -8,5 +8,5 @@ WITH cur AS (
   FROM d GROUP BY 1
 ), ids AS (SELECT store_id FROM latest UNION SELECT store_id FROM stores)
 SELECT ids.store_id, s.partner_id, coalesce(trim(s.store_name), trim(l.o_name)) AS name, s.short_name,
-  coalesce(trim(l.o_city), trim(s.city_name)) AS city, l.store_id IS NOT NULL AS has_orders
+  trim(CASE WHEN l.store_id IS NOT NULL THEN l.o_city ELSE s.city_name END) AS city, l.store_id IS NOT NULL AS has_orders
 FROM ids LEFT JOIN stores s USING (store_id) LEFT JOIN latest l USING (store_id)

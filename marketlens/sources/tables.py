@@ -115,11 +115,11 @@ def current_orders(order_facts: DataFrame) -> DataFrame:
     """One row per order: the version with the greatest ``updated_ts``.
 
     Rows equal in (order_id, updated_ts) are copies, so whichever of them wins is the same row.
-    Written as "first row per order" so that Catalyst prunes the scan to the columns a query
-    uses, and inserts a partial per-order limit before the shuffle, which drops restated versions
-    on the map side. The key is unique per order and cannot be skewed.
+    All versions of an order have the same ``order_date``. Naming it in the key lets date filters pass
+    the reduction and prune the scan. Written as "first row per order" so that Catalyst also prunes
+    the columns that a query doesn't use, and drops restated versions before the shuffle.
     """
-    w = Window.partitionBy("order_id").orderBy(F.col("updated_ts").desc())
+    w = Window.partitionBy("order_id", "order_date").orderBy(F.col("updated_ts").desc())
     return order_facts.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 

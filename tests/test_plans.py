@@ -39,6 +39,21 @@ def test_date_filter_reaches_the_money_scan(spark, sf001, name):
     assert scans and all("GreaterThanOrEqual(order_date" in line for line in scans)
 
 
+WINDOWED = [
+    "weekly_store_kpis", "weekly_revenue", "weekly_revenue_compensated", "order_ledger", "order_ledger_all_states", "order_ledger_compensated",
+    "subscription_fee_flags", "ledger_breakdowns", "ledger_totals", "filter_orders", "cancelled_orders", "complaint_orders", "complaint_narratives",
+    "ops_effective", "store_directory", "period_axis", "network_kpis", "ops_trend", "revenue_summary", "monthly_store_kpis", "monthly_revenue",
+    "period_change", "kpi_alerts", "store_scorecard", "top_items_weekly", "top_items_monthly", "promo_weekly", "promo_penetration",
+    "promo_leaderboard", "campaign_spend_trend", "ad_attribution_weekly", "ad_roas_weekly", "advertiser_summary", "ad_roas_totals", "store_window_totals",
+]
+
+
+@pytest.mark.parametrize("name", WINDOWED)
+def test_date_filter_reaches_the_order_scan(spark, sf001, name):
+    scans = [line for line in jobs_plan(spark, sf001, name).splitlines() if "order_facts.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(order_date" in line for line in scans)
+
+
 def jobs_plan(spark, data_dir, name) -> str:
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return _plan(getattr(jobs, name)(spark, data_dir))
