@@ -201,15 +201,10 @@ def ops_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.ops_weekly(_ops_daily(t), t.stores)
 
 
-def _ops_effective(t: Tables) -> DataFrame:
-    daily = _ops_daily(t)
-    weekly = order_ops.weekly_store_kpis(_orders(t))
-    return operations.ops_effective(weekly, operations.ops_weekly(daily, t.stores), operations.ops_latest(daily))
-
-
 def ops_effective(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store-week with orders: the week's snapshot, else the store's latest whole row."""
-    return _ops_effective(_t(spark, data_dir)).drop("photo_coverage")
+    t = _t(spark, data_dir)
+    return operations.ops_effective(order_ops.weekly_store_kpis(_orders(t)), _ops_daily(t), t.stores).drop("photo_coverage")
 
 
 def _network_ops(t: Tables) -> DataFrame:
@@ -327,8 +322,8 @@ def kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores ranked by orders within partner weeks with change, operations and a total row."""
     t = _t(spark, data_dir)
-    weekly = order_ops.weekly_store_kpis(_orders(t))
-    return network.store_scorecard(weekly, t.stores, _ops_effective(t))
+    weekly = stored(order_ops.weekly_store_kpis(_orders(t)), "store_weeks")
+    return network.store_scorecard(weekly, t.stores, operations.ops_effective(weekly, _ops_daily(t), t.stores))
 
 
 def top_items_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,20 +421,20 @@ def budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_week_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per partner and week: orders, bad rate, net income, promo share, customers, change."""
     t = _t(spark, data_dir)
-    nk = _network_kpis(t)
-    net = _revenue_summary(t).where(F.col("store_id").isNull()).select("partner_id", "week_start", "net_income")
-    share = _promo_penetration(t).select("partner_id", "week_start", F.col("share").alias("promo_share"))
-    cust = network.network_customers(_customer_mix(t), t.stores).select(
-        "partner_id", "week_start", "unique_customers"
-    )
-    alerts = _kpi_alerts(t).select("partner_id", "week_start", "orders_change")
+    columns = ["order_id", "order_date", "created_ts", "store_id", "store_name", "user_id", "state", "gmv", "cooking_minutes",
+               "price_after_discount", "commission", "refunded", "is_bad", "has_ticket"]
+    orders = stored(order_ops.scope_orders(_orders(t), states=["delivered"]).select(*columns), "digest_orders")
+    kpis = network.with_orders_change(network.network_kpis(order_ops.weekly_store_kpis(orders), t.stores))
+    income = network.revenue_summary(order_ops.weekly_revenue(orders), t.stores).where(F.col("store_id").isNull())
+    promos = promotions.promo_penetration(orders, t.redemptions, t.stores, promotions.promo_weekly(orders, t.redemptions))
+    mix = network.network_customers(customers.customer_mix_weekly(orders), t.stores)
     keys = ["partner_id", "week_start"]
     return (
-        nk.select("partner_id", "week_start", "orders", "bad_rate")
-        .join(net, keys, "left")
-        .join(share, keys, "left")
-        .join(cust, keys, "left")
-        .join(alerts, keys, "left")
+        kpis.select(*keys, "orders", "bad_rate", "orders_change")
+        .join(income.select(*keys, "net_income"), keys, "left")
+        .join(promos.select(*keys, F.col("share").alias("promo_share")), keys, "left")
+        .join(mix.select(*keys, "unique_customers"), keys, "left")
+        .select(*keys, "orders", "bad_rate", "net_income", "promo_share", "unique_customers", "orders_change")
     )
 
 
@@ -689,7 +684,7 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_uplift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and week: orders of its stores against their usual share of the market."""
     t = _t(spark, data_dir)
-    return promotions.promo_uplift_weekly(_orders(t), t.redemptions)
+    return promotions.promo_uplift_weekly(stored(promotions.weekly_order_counts(_orders(t)), "store_weeks"), t.redemptions)
 
 
 def ad_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,20 +206,21 @@ def period_change(
     )
 
 
+def with_orders_change(network: DataFrame) -> DataFrame:
+    """Partner weeks with the change of their orders against the partner's previous week with data."""
+    before = F.lag("orders").over(Window.partitionBy("partner_id").orderBy("week_start"))
+    return network.withColumn("orders_change", change_pct(F.col("orders"), before))
+
+
 def kpi_alerts(network: DataFrame, network_ops_df: DataFrame) -> DataFrame:
     """Per partner and week: order swings against the previous week with data, availability of the
     latest snapshots, and a high bad-order rate."""
-    prev = previous_period(network)
-    j = network.join(prev, ["partner_id", "week_start"], "inner")
-    p = network.select("partner_id", F.col("week_start").alias("prev_period"), F.col("orders").alias("_prev"))
-    j = j.join(p, ["partner_id", "prev_period"], "left").join(
-        network_ops_df.select("partner_id", F.col("availability").alias("_avail")), "partner_id", "left"
-    )
-    ch = change_pct(F.col("orders"), F.col("_prev"))
+    j = with_orders_change(network).join(network_ops_df.select("partner_id", F.col("availability").alias("_avail")), "partner_id", "left")
+    ch = F.col("orders_change")
     return j.select(
         "partner_id",
         "week_start",
-        ch.alias("orders_change"),
+        "orders_change",
         _false_if_null(ch < -10).alias("orders_down"),
         _false_if_null(ch > 10).alias("orders_up"),
         _false_if_null(F.col("_avail") < 80).alias("low_availability"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, lookback, micros_between, monday_of, ntz, week_start
@@ -38,44 +38,41 @@ def ops_latest(daily: DataFrame) -> DataFrame:
     )
 
 
+def store_snapshots(daily: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per store with its newest snapshot (``latest``), those of its Mondays (``mondays``), and whether any
+    store of its partner has a Monday (``partner_has_monday``). Reads the days once."""
+    row = F.struct("snapshot_date", *OPS_VALUES)
+    per_store = daily.groupBy("store_id").agg(
+        F.max_by(row, "snapshot_date").alias("latest"),
+        F.collect_list(F.when(F.dayofweek("snapshot_date") == 2, row)).alias("mondays"),
+    )
+    has_monday = F.max(F.size("mondays") > 0).over(Window.partitionBy("partner_id"))
+    return per_store.join(stores.select("store_id", "partner_id"), "store_id", "left").withColumn("partner_has_monday", has_monday)
+
+
+def _monday_rows() -> Column:
+    """A store's weekly snapshots: its Mondays' or, if its partner has none at all, its latest one."""
+    return F.when(F.col("partner_has_monday"), F.col("mondays")).otherwise(F.array("latest"))
+
+
 def ops_weekly(daily: DataFrame, stores: DataFrame) -> DataFrame:
     """Weekly snapshots from Monday rows, filed under the week that Monday starts.
 
     Only a partner with no Monday row at all falls back to each store's latest row, filed under
-    that row's own week. The per-partner test is an aggregate joined back, so no window spans a
-    whole partner.
+    that row's own week.
     """
-    d = daily.join(stores.select("store_id", "partner_id"), "store_id", "left")
-    is_monday = F.dayofweek("snapshot_date") == 2
-    partners = d.groupBy("partner_id").agg(F.bool_or(is_monday).alias("_has_monday"))
-    d = d.join(partners, d["partner_id"].eqNullSafe(partners["partner_id"]), "inner").drop(partners["partner_id"])
-    mondays = d.where(F.col("_has_monday") & is_monday).withColumn("week_start", F.col("snapshot_date"))
-    values = ["snapshot_date", *OPS_VALUES]
-    fallback = (
-        d.where(~F.col("_has_monday"))
-        .groupBy("store_id", "partner_id")
-        .agg(F.max_by(F.struct(*values), "snapshot_date").alias("_s"))
-        .select("store_id", "partner_id", *[F.col(f"_s.{c}").alias(c) for c in values])
-        .withColumn("week_start", week_start("snapshot_date"))
-    )
-    cols = ["store_id", "partner_id", "week_start", "snapshot_date", *OPS_VALUES]
-    return mondays.select(*cols).unionByName(fallback.select(*cols))
+    each = store_snapshots(daily, stores).select("store_id", "partner_id", F.explode(_monday_rows()).alias("_s"))
+    return each.select("store_id", "partner_id", week_start("_s.snapshot_date").alias("week_start"), "_s.*")
 
 
-def ops_effective(store_weeks: DataFrame, weekly: DataFrame, latest: DataFrame) -> DataFrame:
+def ops_effective(store_weeks: DataFrame, daily: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and week with orders: the week's snapshot, or else the store's latest one as a
     whole row (never mixing fields of two rows). ``from_fallback`` is NULL when neither exists."""
-    cols = ["snapshot_date", *OPS_VALUES]
-    w = weekly.select("store_id", "week_start", F.struct(*cols).alias("_w"))
-    lt = latest.select("store_id", F.struct(*cols).alias("_l"))
-    j = store_weeks.select("store_id", "week_start").join(w, ["store_id", "week_start"], "left").join(
-        lt, "store_id", "left"
-    )
-    chosen = F.coalesce("_w", "_l")
-    fb = F.when(F.col("_w").isNotNull(), F.lit(False)).when(F.col("_l").isNotNull(), F.lit(True))
-    return j.select(
-        "store_id", "week_start", *[chosen[c].alias(c) for c in cols], fb.alias("from_fallback")
-    )
+    j = store_weeks.select("store_id", "week_start").join(store_snapshots(daily, stores), "store_id", "left")
+    own = F.get(F.filter(_monday_rows(), lambda s: week_start(s["snapshot_date"]) == F.col("week_start")), F.lit(0))
+    chosen = j.withColumn("_own", own).withColumn("_s", F.coalesce("_own", "latest"))
+    fallback = F.when(F.col("_s").isNotNull(), F.col("_own").isNull())
+    return chosen.select("store_id", "week_start", *[F.col(f"_s.{c}").alias(c) for c in ["snapshot_date", *OPS_VALUES]], fallback.alias("from_fallback"))
 
 
 def network_ops(latest: DataFrame, stores: DataFrame) -> DataFrame:

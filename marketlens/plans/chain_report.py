@@ -86,7 +86,7 @@ def chain_report(
     ops_weekly = keep(operations.ops_weekly(daily, stores))
     nk = keep(network.network_kpis(weekly, stores))
     nops = operations.network_ops(latest, stores)
-    effective = operations.ops_effective(weekly, ops_weekly, latest)
+    effective = operations.ops_effective(weekly, daily, stores)
     top_items = keep(items.top_items_weekly(orders, t.basket_items, as_of, days))
     sections: dict[str, DataFrame] = {
         "network_kpis": nk,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens import jobs
+from marketlens import jobs, session
 
 PLAN_CHECKED = [
     "weekly_store_kpis", "order_ledger", "order_ledger_all_states", "ops_daily", "top_items_weekly",
@@ -43,7 +43,7 @@ WINDOWED = [
     "weekly_store_kpis", "weekly_revenue", "weekly_revenue_compensated", "order_ledger", "order_ledger_all_states", "order_ledger_compensated",
     "subscription_fee_flags", "ledger_breakdowns", "ledger_totals", "filter_orders", "cancelled_orders", "complaint_orders", "complaint_narratives",
     "ops_effective", "store_directory", "period_axis", "network_kpis", "ops_trend", "revenue_summary", "monthly_store_kpis", "monthly_revenue",
-    "period_change", "kpi_alerts", "store_scorecard", "top_items_weekly", "top_items_monthly", "promo_weekly", "promo_penetration",
+    "period_change", "kpi_alerts", "top_items_weekly", "top_items_monthly", "promo_weekly", "promo_penetration",
     "promo_leaderboard", "campaign_spend_trend", "ad_attribution_weekly", "ad_roas_weekly", "advertiser_summary", "ad_roas_totals", "store_window_totals",
 ]
 
@@ -54,6 +54,19 @@ def test_date_filter_reaches_the_order_scan(spark, sf001, name):
     assert scans and all("GreaterThanOrEqual(order_date" in line for line in scans)
 
 
+def test_operations_read_store_days_once(spark, sf001):
+    for name in ("ops_weekly", "ops_effective", "store_scorecard"):
+        assert jobs_plan(spark, sf001, name).count("store_days.parquet") == 1, name
+
+
+@pytest.mark.parametrize("name", ["store_scorecard", "partner_week_digest", "promo_uplift_weekly"])
+def test_order_versions_are_reduced_once_and_stored(spark, sf001, name, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name: written.append(_plan(df)) or session.stored(df, name))
+    assert "order_facts.parquet" not in jobs_plan(spark, sf001, name)
+    assert sum(plan.count("order_facts.parquet") for plan in written) == 1
+
+
 def jobs_plan(spark, data_dir, name) -> str:
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return _plan(getattr(jobs, name)(spark, data_dir))
