@@ -51,9 +51,12 @@ FLAT_ELEMENTS = frozenset("""
 area base col dd dt embed h1 h2 h3 h4 h5 h6 hr input li link meta option p param source tbody td tfoot th thead tr track
 """.split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _MARKUP = re.compile(r"""
     <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|template|noscript|svg|iframe|select|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?:svg|math)(?=[\s/])[^>]*/>
+    | <(?P<raw>script|style|title|template|noscript|svg|iframe|select|textarea)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)
     | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\s(?:[^<>"']|"[^"]*"|'[^']*')*+)?)/?>
     | </?[a-z!?][^<>]*(?:>|\Z)
     """, re.I | re.S | re.X)
@@ -69,6 +72,10 @@ class Block(NamedTuple):
 
 
 def _marked_aside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name, class, role or id says that it's no main text.
+
+    In an article, ids are anchors made from headings: there only an id that is one such word counts, and none of a heading.
+    """
     if name in ASIDE_ELEMENTS or (name == "header" and not in_article):
         return True
     if name in ("html", "body", "main"):
@@ -76,6 +83,8 @@ def _marked_aside(name: str, attributes: str, in_article: bool) -> bool:
     for m in _ATTRIBUTE.finditer(attributes):
         for value in (m[2] or m[3] or m[4] or "").lower().split():
             words = re.split(r"[^a-z]+", value)
+            if in_article and m[1].lower() == "id" and (len(words) > 1 or name in HEADINGS):
+                continue
             if m[1].lower() == "role":
                 if value in ASIDE_ROLES:
                     return True
@@ -137,18 +146,17 @@ def split_blocks(html: str) -> list[Block]:
 def decide(blocks: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text.
 
-    Where a page marks its article, only blocks in it can. An open block between two equally near
+    Where a page marks its article, only blocks in it can, also whole paragraphs that are links. An open block between two equally near
     decisions takes the favourable one, and open blocks of a page without any decision are main text.
     """
     marked = any(b.article and not b.aside for b in blocks)
     verdicts: list[bool | None] = []
     for b in blocks:
-        if b.aside or b.linked > MOST_LINKED * len(b.text) or (marked and not b.article):
-            verdicts.append(False)
-            continue
         words = _WORD.findall(b.text.lower())
         stops = sum(w in STOP_WORDS for w in words)
-        verdicts.append(True if len(b.text) >= LEAST_LENGTH and stops >= LEAST_STOP_WORDS * len(words) > 0 else None)
+        prose = len(b.text) >= LEAST_LENGTH and stops >= LEAST_STOP_WORDS * len(words) > 0
+        linked = b.linked > MOST_LINKED * len(b.text) and not (prose and b.article)
+        verdicts.append(False if b.aside or linked or (marked and not b.article) else True if prose else None)
 
     asked = [k for k, b in enumerate(blocks) if not marked or (b.article and not b.aside)]  # neighbours in the article
     nearest = {k: (len(blocks) + 1, True) for k in asked}

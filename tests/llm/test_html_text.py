@@ -21,6 +21,11 @@ CASES = [
     (f"<p class='with-sidebar'>{LONG}</p><p class=ad>{LONG}</p>", LONG),
     ("<nav>Menu</nav><script>only()", ""),
     (f"<nav>{'<div>Menu' * 60}</nav><p>{LONG}</p>", LONG),
+    (f"<title-bar>Hi</title-bar><select-menu></select-menu><svg/><p>{LONG}<svg viewBox='0 0 1 1'/> More.", f"Hi\n\n{LONG} More."),
+    (f"<svg><text>no</text></svg><p>{LONG}", LONG),
+    (f"<article><h2 id='related-work'>Related work</h2><section id='share-price'><p>{LONG}</section><p><a href=x>{LONG}</a><h3 id=comments>On comments</h3><p>{LONG}</article>",
+     f"Related work\n\n{LONG}\n\n{LONG}\n\nOn comments\n\n{LONG}"),
+    (f"<article><p>{LONG}<section id=comments><p>{LONG}</section><div class='related-links'>{LONG}</div><ul><li><a>Other page</a></ul></article>", LONG),
     ("<p>a < b and <b title='>'>c</b></p>", "a < b and c"),
 ]
 
