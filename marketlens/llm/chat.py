@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import stored
 
-#: Turn numbers that are put in order and rendered together; longer conversations give several parts.
+#: Turns that are put in order and rendered together, about; longer conversations give several parts.
 PART_TURNS = 1000
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 _MARKS = r"<\|(im_start|im_end)\|>"
@@ -31,7 +31,7 @@ def _part() -> Column:
 
 
 def hashed_beginnings(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``place`` (from 1) and ``so_far``, the hash of all turns up to it, for each distinct turn.
+    """``conv_id``, ``part`` of the turn numbers, ``place`` (from 1) and ``so_far``, the hash of all turns up to it, for each distinct turn.
 
     Only hashes are ordered and summed up, never texts. Places and hashes are first found within each part
     and then carried on from part to part, so no conversation has to fit into one task.
@@ -51,7 +51,7 @@ def hashed_beginnings(turns: DataFrame) -> DataFrame:
     carried = totals.select("conv_id", "part", *[F.coalesce(F.bit_xor(c).over(earlier), nothing).alias(f"before_{c}") for c in ("one", "two")])
     in_order = Window.partitionBy("conv_id", "part").orderBy("place")
     running = placed.withColumns({c: F.bit_xor(c).over(in_order) for c in ("one", "two")}).join(carried, ["conv_id", "part"])
-    return running.select("conv_id", "place", F.struct(*[F.col(c).bitwiseXOR(F.col(f"before_{c}")).alias(c) for c in ("one", "two")]).alias("so_far"))
+    return running.select("conv_id", "part", "place", F.struct(*[F.col(c).bitwiseXOR(F.col(f"before_{c}")).alias(c) for c in ("one", "two")]).alias("so_far"))
 
 
 def maximal_conversations(beginnings: DataFrame) -> DataFrame:
@@ -66,13 +66,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``part``, ``n_turns`` and ``text`` in the chat format, for each maximal conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns go by number
-    (null first), role and text, and exact repeats count once. Each ``PART_TURNS`` turn numbers give one row:
-    part 0 begins the conversation, and most have no other. A null role is written as ``unknown``, a null text
+    (null first), role and text, and exact repeats count once. A conversation gives one row, whatever its turn
+    numbers; only one of more than ``PART_TURNS`` turns may give more, in the order of ``part``. A null role is written as ``unknown``, a null text
     as an empty one. Turns without a ``conv_id`` belong to no conversation and are not rendered. An empty table
     gives an empty result.
     """
     turns = turns.where("conv_id IS NOT NULL")
-    kept = turns.join(maximal_conversations(stored(hashed_beginnings(turns), "chat-beginnings")), "conv_id", "left_semi")
-    parts = kept.groupBy("conv_id", _part()).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    beginnings = stored(hashed_beginnings(turns), "chat-beginnings")
+    kept = turns.join(maximal_conversations(beginnings), "conv_id", "left_semi").withColumn("numbers", _part())
+    # High turn numbers may begin a part of their own or, where numbers are sparse, belong to an earlier one.
+    first = beginnings.where("part != 0").groupBy("conv_id", F.col("part").alias("numbers")).agg(F.floor((F.min("place") - 1) / PART_TURNS).alias("part"))
+    parts = kept.join(first, ["conv_id", "numbers"], "left").groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part")).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     texts = F.array_join(F.transform("turns", lambda t: _rendered(t["role"], t["text"])), "")
     return parts.select("conv_id", F.col("part").cast("int"), F.size("turns").cast("bigint").alias("n_turns"), texts.alias("text"))

@@ -36,7 +36,12 @@ def test_same_as_comparing_all_beginnings(spark, monkeypatch, part):
     found = formatted(spark, [(c, t, *said) for c, turns in logs.items() for t, said in enumerate(turns)])
     texts = {c: "".join(found[c, p][1] for p in sorted(p for k, p in found if k == c)) for c, _ in found}
     assert texts == {c: "".join(turn(*said) for said in turns) for c, turns in expected.items()}
-    assert max(n for n, _ in found.values()) <= part
+    assert max(n for n, _ in found.values()) <= 2 * part
+
+
+def test_sparse_turn_numbers_give_one_row(spark):
+    rows = [(1, number, "user", str(number)) for number in (-5000, 0, 1000, 2000, 10 ** 12)]
+    assert formatted(spark, rows) == {(1, 0): (5, "".join(turn("user", str(row[1])) for row in rows))}
 
 
 def test_odd_turns(spark):
