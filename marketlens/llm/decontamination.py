@@ -34,13 +34,13 @@ def split_words(text: bytes | None) -> list[bytes]:
 class PassageIndex:
     """Every suffix of the benchmark's items that can start a match, as ``WINDOW`` word numbers."""
 
-    def __init__(self, items: list[tuple[str, bytes]]):
+    def __init__(self, items: list[tuple[str | None, bytes]]):
         self.numbers: dict[bytes, int] = {}
         same = defaultdict(set)
         for item_id, text in items:
             if words := split_words(text):
                 same[tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)].add(item_id)
-        self.ids = [sorted(ids) for ids in same.values()]
+        self.ids = [sorted(ids, key=lambda i: (i is None, i)) for ids in same.values()]
         suffixes, self.width, self.item, self.offset = [], [], [], []
         for k, words in enumerate(same):
             width = min(WINDOW, len(words))
@@ -119,10 +119,10 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item_
 
     A match has at least ``WINDOW`` words, or is a whole shorter item. It names its first word and end
     in the document, the item, and its first word there. Null and wordless texts have no matches, nor
-    have items without words; repeated items are all named. The benchmark is searched for in blocks of
+    have items without words; the ids of equal items are all named, and a null id like any other. The benchmark is searched for in blocks of
     bounded size, so it may be of any length. Columns of ``df`` with the names of the new ones are replaced.
     """
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text")).dropna()
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     indexes = (PassageIndex([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b).collect()]) for b in range(blocks))
@@ -135,7 +135,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item_
 
 
 def summarise_matches(found: DataFrame) -> DataFrame:
-    """``n_hit`` (words inside any match), ``items`` (sorted ids), ``longest_match`` and ``contaminated``."""
+    """``n_hit`` (words inside any match), ``items`` (sorted ids, a null one last), ``longest_match`` and ``contaminated``."""
     start = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("hit"))
     covered = F.aggregate(
         F.array_sort("matches"), start,

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm.secret_scan import KEY_ALPHABETS, KINDS, find_secrets, known_secrets, learn_log_odds, mask_secrets, scan_secrets
+from marketlens.llm.secret_scan import KINDS, find_secrets, is_random, known_secrets, labelled_strings, learn_log_odds, mask_secrets, scan_secrets
 from tests.llm.helpers import documents
 
 HEX = "0123456789abcdef01234567"
@@ -32,6 +32,22 @@ def test_patterns(text, expected):
     assert [(KINDS[s.kind], s.start, s.end) for s in known_secrets(text)] == expected
 
 
+#: Alphabets of the keys that services hand out.
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/")
+
+
+def test_held_out_keys_and_identifiers(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    held_out = F.pmod(F.col("doc_id"), F.lit(3)) == 0
+    odds = learn_log_odds(docs.where(~held_out))
+    texts = [labelled_strings(r.text) for r in docs.where(held_out & F.col("text").isNotNull()).collect()]
+    keys = [key for found, _ in texts for key in found]
+    identifiers = [style[at:at + 30] for _, joined in texts for style in joined for at in range(0, min(len(style), 300) - 30, 30)]
+    assert len(keys) >= 5 and len(identifiers) >= 5000
+    assert np.mean([is_random(key, odds) for key in keys]) >= 0.98
+    assert np.mean([is_random(identifier, odds) for identifier in identifiers]) <= 0.001
+
+
 @pytest.fixture(scope="module")
 def log_odds(spark, sf001):
     return learn_log_odds(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
@@ -39,7 +55,7 @@ def log_odds(spark, sf001):
 
 def test_models_tell_random_keys_from_identifiers(log_odds):
     draw = random.Random(11)
-    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in KEY_ALPHABETS for _ in range(40)]
+    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in ALPHABETS for _ in range(40)]
     found = [bool(find_secrets(f"x {k} y", log_odds)) for k in keys]
     assert np.mean(found) >= 0.98
     ordinary = ["the_number_of_orders_in_the_week", "NumberOfOrdersInTheOtherWeek", "path/to/the/other/reports/here", "and-then-there-is-another-one", "=" * 40, "internationalisation"]
