@@ -19,15 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "random")
-#: About as many documents are drawn to learn ordinary identifiers from.
+#: About as many documents are drawn to learn from.
 SAMPLE_DOCUMENTS = 4000
-RANDOM_KEYS = 5000
+#: Characters that a key has at least, to be told from a password that someone made up.
+LEAST_KEY = 20
 MIN_LOG_ODDS = 10.0
 MASK = "[secret]"
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Alphabets of the keys that services hand out: hexadecimal in both cases, base 32, base 62 and base 64.
-KEY_ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", SYMBOLS[:26] + "234567", SYMBOLS[:62], SYMBOLS[:64])
 
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -67,38 +66,48 @@ def _count(counts: np.ndarray, text: str) -> None:
     np.add.at(counts, _steps(text), 1)
 
 
+def is_random(text: str, log_odds: np.ndarray) -> bool:
+    return log_odds[_steps(text)].sum() >= MIN_LOG_ODDS
+
+
+def labelled_strings(text: str) -> tuple[list[str], list[str]]:
+    """The keys that patterns find in a text, and its other words joined as identifiers are.
+
+    The styles are ``two_words``, ``two-words``, ``two/words``, ``TWO_WORDS`` and ``TwoWords``.
+    """
+    known = known_secrets(text)
+    values = [_ASSIGN.match(text, s.start)[2] if s.kind == 0 else text[s.start:s.end] for s in known]
+    words = _WORD.findall(masked(text, known, " "))
+    joined = ["_".join(words), "-".join(words), "/".join(words), "_".join(words).upper(), "".join(w.capitalize() for w in words)]
+    return [v.replace(".", "") for v in values if len(v) >= LEAST_KEY], joined
+
+
 def learn_log_odds(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
     """For each pair of characters, the log of how much likelier the second follows the first in a key.
 
-    Keys are drawn evenly from ``KEY_ALPHABETS``. Ordinary identifiers are the words of about
-    ``SAMPLE_DOCUMENTS`` documents, without the secrets that patterns find there, joined in the usual
-    ways (``two_words``, ``two-words``, ``TWO_WORDS``, ``twoWords``, ``two/words``). Without any
-    document every pair is as likely in one as in the other kind, so the models flag nothing.
+    Both models learn from about ``SAMPLE_DOCUMENTS`` documents: one from the keys that patterns find there, one from
+    identifiers of their other words. Pairs that no key has count as equally likely, so keys of other alphabets are
+    told from identifiers too. Without any document the models flag nothing.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(SYMBOLS), len(SYMBOLS)), np.int64)
+        counts = np.zeros((2, len(SYMBOLS), len(SYMBOLS)), np.int64)
         for batch in batches:
             for value in batch.column(0):
-                t = value.as_py()
-                words = _WORD.findall(masked(t, known_secrets(t), " "))
-                for style in ("_".join(words), "-".join(words), "/".join(words), "_".join(words).upper(), "".join(w.capitalize() for w in words)):
-                    _count(counts, style)
+                for of_class, strings in zip(counts, labelled_strings(value.as_py())):
+                    for string in strings:
+                        _count(of_class, string)
         yield pa.RecordBatch.from_pydict({"counts": [counts.ravel()]})
 
     share = max(1, documents.count() // SAMPLE_DOCUMENTS)
     drawn = documents.where(F.pmod(F.xxhash64(doc_id), F.lit(share)) == 0).select(F.col(text).alias("text")).dropna()
     parts = drawn.mapInArrow(counted, "counts array<bigint>").select(F.posexplode("counts").alias("pair", "n"))
-    ordinary = np.zeros(len(SYMBOLS) ** 2)
+    counts = np.zeros(2 * len(SYMBOLS) ** 2)
     for pair, n in parts.groupBy("pair").agg(F.sum("n")).collect():
-        ordinary[pair] = n
-    ordinary = ordinary.reshape(len(SYMBOLS), len(SYMBOLS))
+        counts[pair] = n
+    keys, ordinary = counts.reshape(2, len(SYMBOLS), len(SYMBOLS))
     if not ordinary.any():
         return np.zeros_like(ordinary)
-    keys = np.zeros_like(ordinary)
-    draw = np.random.default_rng(7)
-    for alphabet in KEY_ALPHABETS:
-        _count(keys, "".join(draw.choice(list(alphabet), 40 * RANDOM_KEYS // len(KEY_ALPHABETS))))
     likely = [(c + 0.5) / (c + 0.5).sum(1, keepdims=True) for c in (keys, ordinary)]
     return np.log(likely[0] / likely[1])
 
@@ -111,7 +120,7 @@ def find_secrets(text: str, log_odds: np.ndarray) -> list[Span]:
     for m in _LONG.finditer(text):
         before = bisect_left(starts, m.end())
         free = not before or reach[before - 1] <= m.start()
-        if free and log_odds[_steps(m[0])].sum() >= MIN_LOG_ODDS:
+        if free and is_random(m[0], log_odds):
             found.append(Span(m.start(), 3, m.end()))
     return sorted(known + found)
 
