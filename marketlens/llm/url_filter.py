@@ -8,6 +8,7 @@ bits that travel with the plan, and the pages are read once without being joined
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 LISTED_WORDS = ("adult", "casino", "escort", "gambling", "payday", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
 LEAST_HASHES = 4
-#: Bits that one filter may have (64 MB); longer lists are joined instead.
+#: Bits that one filter may have (64 MB); for a longer list, hosts are dealt into slices with a cascade each.
 MOST_BITS = 1 << 29
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,11 +61,16 @@ def _filter_words(keys: DataFrame, level: int, hashes: int, bits: int) -> Column
     return whole.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"])).scalar()
 
 
-def build_cascade(keys: DataFrame) -> list[tuple[Column, int, int]] | None:
+def filter_size(within: int, others: int) -> tuple[int, int]:
+    """Hashes and bits of a filter over ``within`` keys that takes about as many of the ``others`` for its own."""
+    hashes = max(LEAST_HASHES, ceil(log2(1 + others / within)))
+    return hashes, 64 * ceil(1.45 * hashes * within / 64)
+
+
+def build_cascade(keys: DataFrame) -> list[tuple[Column, int, int]]:
     """The filters (words, hashes, bits) that tell the listed ones of ``keys`` from the rest.
 
-    ``keys`` has every ``key`` of the corpus once, with ``listed``. No filters mean that nothing is
-    listed; the result is None if a filter would pass ``MOST_BITS``.
+    ``keys`` has every ``key`` of the corpus once, with ``listed``. No filters mean that nothing is listed.
     """
     levels: list[tuple[Column, int, int]] = []
     left = keys
@@ -73,10 +79,7 @@ def build_cascade(keys: DataFrame) -> list[tuple[Column, int, int]] | None:
         within, others = left.agg(F.count_if(inside), F.count_if(~inside)).first()
         if not within:
             return levels
-        hashes = max(LEAST_HASHES, ceil(log2(1 + others / within)))
-        bits = 64 * ceil(1.45 * hashes * within / 64)
-        if bits > MOST_BITS:
-            return None
+        hashes, bits = filter_size(within, others)
         level = (_filter_words(left.where(inside), len(levels), hashes, bits), hashes, bits)
         left = stored(left.where(inside | _holds(F.col("key"), len(levels), level)), "url-filter")
         levels.append(level)
@@ -104,21 +107,32 @@ def named_for(words: tuple[str, ...] = LISTED_WORDS) -> Column:
     return F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, words)))
 
 
-def judge_urls(df: DataFrame, listed: Column | None = None, url: str = "url") -> DataFrame:
+def judge_urls(df: DataFrame, listed: DataFrame | None = None, url: str = "url") -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    The longest fitting rule decides. Without one, hosts on the blocklist are blocked; ``listed`` says of
-    a host in the column ``key`` whether it is on it. Addresses without a host are allowed. Every row is
-    judged, repeated ones alike, and columns of ``df`` with the names of the new ones are replaced.
+    The longest fitting rule decides. Without one, hosts on the blocklist are blocked. ``listed`` has them in a column
+    ``host``, in lower case; null and repeated ones there don't matter, and subdomains are hosts of their own. Without a
+    list, ``LISTED_WORDS`` decide. Addresses without a host are allowed. Every row is judged, repeated
+    ones alike, and columns of ``df`` with the names of the new ones are replaced.
     """
     parsed = with_host_and_path(df, url)
     keys = parsed.select(F.col("host").alias("key")).distinct()
-    keys = stored(keys.withColumn("listed", F.coalesce(named_for() if listed is None else listed, F.lit(False))), "url-keys")
-    levels = build_cascade(keys)
-    if levels is None:
-        parsed = parsed.join(keys.select(F.col("key").alias("host"), F.col("listed").alias("_listed")), "host")
+    if listed is None:
+        keys = keys.withColumn("listed", named_for())
     else:
-        parsed = parsed.withColumn("_listed", is_listed(F.col("host"), levels))
+        on_list = listed.select(F.col("host").alias("key"), F.lit(True).alias("listed")).where("key != ''").distinct()
+        keys = keys.join(on_list, "key", "left").na.fill(False, ["listed"])
+    keys = stored(keys, "url-keys")
+    within, others = keys.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    slices = ceil(filter_size(within, others)[1] / MOST_BITS) if within else 1
+
+    def judged(number: int) -> DataFrame:
+        def own(rows: DataFrame, key: str) -> DataFrame:
+            return rows if slices == 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(slices)) == number)
+
+        return own(parsed, "host").withColumn("_listed", is_listed(F.col("host"), build_cascade(own(keys, "key"))))
+
+    parsed = reduce(DataFrame.unionByName, map(judged, range(slices)))
     own = F.when(F.col("_listed"), "block").otherwise("allow")
     ruled = parsed.withColumn("_rule", matching_rule())
     return ruled.withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", own)}).drop("_rule", "_listed")

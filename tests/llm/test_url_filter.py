@@ -20,7 +20,7 @@ URLS = [
 ]
 
 
-@pytest.mark.parametrize("most_bits", [url_filter.MOST_BITS, 1])
+@pytest.mark.parametrize("most_bits", [url_filter.MOST_BITS, 20])
 def test_verdicts(spark, monkeypatch, most_bits):
     monkeypatch.setattr(url_filter, "MOST_BITS", most_bits)
     df = spark.createDataFrame([(k, u[0], "x") for k, u in enumerate(URLS * 2)], "page_id int, url string, host string")
@@ -29,6 +29,16 @@ def test_verdicts(spark, monkeypatch, most_bits):
     assert url_filter.judge_urls(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_bits", [url_filter.MOST_BITS, 400])
+def test_a_given_list_is_exact_without_joining_the_pages(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(url_filter, "MOST_BITS", most_bits)
+    pages = spark.range(3000).select("id", F.concat(F.lit("http://h"), F.col("id") % 900, F.lit(".de/x")).alias("url"))
+    listed = spark.range(0, 2000, 7).select(F.concat(F.lit("h"), "id", F.lit(".de")).alias("host")).unionByName(spark.sql("SELECT 'h7.de' AS host UNION ALL SELECT NULL"))
+    found = url_filter.judge_urls(pages, listed)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.id for r in found.where("verdict = 'block'").collect()} == {k for k in range(3000) if k % 900 % 7 == 0}
+
+
 @pytest.mark.parametrize("share", [0, 3, 500, 1000])
 def test_the_cascade_is_exact_for_every_key(spark, share):
     keys = spark.range(4000).select(F.concat(F.lit("host-"), "id").alias("key"), (F.pmod(F.xxhash64("id"), F.lit(1000)) < share).alias("listed"))
