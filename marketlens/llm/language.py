@@ -147,12 +147,12 @@ def identify_language(df: DataFrame, prototypes: dict[str, list[float]], text: s
     return found.withColumns({"lang_pred": F.col("_found.language"), "score": F.col("_found.score")}).drop("_found")
 
 
-def keep_recognised(df: DataFrame, prototypes: dict[str, list[float]], text: str = "text") -> DataFrame:
-    """The rows of ``df`` in which a language is recognised, with their columns as they were.
+def keep_recognised(df: DataFrame, prototypes: dict[str, list[float]], text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows of ``df`` in which a language is recognised, with that language in the column ``language``.
 
-    Without prototypes no language can be told from another, and every text with a letter stays.
+    Without prototypes no language can be told from another, and every text with a letter stays as it was.
     """
     if not prototypes:
         return df.where(F.col(text).rlike(r"\p{L}"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.col(text).alias("_text"))
-    return identify_language(rows, prototypes, "_text").where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+    return identify_language(rows, prototypes, "_text").where(F.col("lang_pred") != UNKNOWN).select("_row.*", "lang_pred").withColumn(language, F.col("lang_pred")).select(*[f"`{c}`" for c in df.columns])

@@ -20,6 +20,8 @@ def test_stages_keep_the_columns_and_take_effect(spark, tmp_path):
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
         docs = spark.createDataFrame(kept.collect(), docs.schema)
         left.append({r.doc_id for r in docs.collect()})
+        if name == "language_id":
+            assert {r.doc_id: r.lang for r in docs.collect()} == {2: "en", 3: "en", 4: "en", 5: "de", 6: "en"}
     assert left == [{2, 3, 4, 5, 6}, {2, 3, 5, 6}, {3, 5, 6}, {3, 5, 6}]
     assert docs.where("doc_id = 6").select("text", "n_chars").first() == ("the [secret] is here", 20)
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()} == {3, 5, 6}
