@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Five stages follow each other, each on all that the one before has kept: documents without a
-recognisable language go, one document of each near-duplicate group stays, documents with benchmark
+Five stages follow each other, each on all that the one before has kept: every document gets its language from its text, and
+those without a recognisable one go, one document of each near-duplicate group stays, documents with benchmark
 passages go, secrets are masked, and the rest is packed into sequences.
 """
 
@@ -15,7 +15,7 @@ from marketlens.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised: null, empty or without letters."""
+    """Writes each text's language to ``lang``, also where a label was missing or wrong, and drops documents without one."""
     return language.keep_recognised(docs, language.learn_prototypes(docs))
 
 
