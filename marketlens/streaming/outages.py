@@ -1,104 +1,83 @@
 """Store outages maintained from the status log read as a stream.
 
-Rows arrive in receive order, up to ``lateness`` after their event time, and some are resent.
-Resent events are dropped with watermark-bounded deduplication; each micro-batch appends its new
-distinct events as a segment and recomputes, for each store it touched, the outages after the
-store's last online event before the earliest new event, so a late event that splits or merges
-outages is reflected exactly while finished history is left alone.
+Rows arrive in receive order, days after their event time, and some are resent. The stream's state holds each store's events of
+the last weeks, and the outage that was open before them. New events are put in their place among these, and all
+outages since then are given out anew; they replace the store's earlier ones of that time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import json
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlens.operators.operations import EVENT_KEY, store_outages
+from marketlens.functions.calendar import micros_between
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.tables import VersionedTables, compacted
+from marketlens.streaming.appended import Appended, file_stream, run_to_end
 
-EVENT_SCHEMA = (
-    "store_id bigint, created_ts timestamp_ntz, status string, change_reason string, offline_reason string, "
-    "log_id bigint, received_ts timestamp_ntz, created_date date"
-)
-OUTAGE_SCHEMA = (
-    "store_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, minutes bigint, first_reason string, events bigint"
-)
+#: ``since``: from when on a batch replaces a store's outages. A row without a start only tells that there are none.
+FOUND_SCHEMA = "store_id bigint, since bigint, start bigint, end bigint, first_reason string, events bigint"
+EVENT_COLUMNS = ["created", "log_id", "received", "status", "change_reason", "offline_reason"]
+ALWAYS = -(1 << 62)
 
 
-def _same_event(a: DataFrame, b: DataFrame):
-    cond = None
-    for c in EVENT_KEY:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
+def outages_of(events: list[list], open_before: list | None) -> tuple[list[list], list | None]:
+    """The outages (start, end, first reason, number of events) that end within ``events``, and the one still open."""
+    done, current = [], open_before
+    for created, _, _, status, _, reason in events:
+        if status != "active":
+            current = [created, None, reason, 1] if current is None else [*current[:3], current[3] + 1]
+        elif current:
+            done.append([current[0], created, *current[2:]])
+            current = None
+    return done, current
 
 
-def run_store_outages_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str,
-    files_per_batch: int | None = 1,
-    lateness: str = "11 days",
-    compact_every: int = 20,
-) -> DataFrame:
-    """Process the status-log files in ``source_dir`` as a stream and return the outage table."""
-    reader = spark.readStream.schema(SCHEMAS["availability_log"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    log = reader.parquet(source_dir)
-    event_time = log.withColumn("_event_ts", F.col("created_ts").cast("timestamp"))
-    distinct = event_time.withWatermark("_event_ts", lateness).dropDuplicatesWithinWatermark(EVENT_KEY)
-    tables = VersionedTables(spark, f"{work_dir}/tables", {"events": EVENT_SCHEMA, "outages": OUTAGE_SCHEMA})
+def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, lateness: int) -> Iterator[pd.DataFrame]:
+    held, before, since = json.loads(state.get[0]) if state.exists else ([], None, ALWAYS)
+    known = {(e[0], *e[3:]): e for e in held}
+    for batch in batches:
+        for event in batch[EVENT_COLUMNS].astype(object).where(batch[EVENT_COLUMNS].notna(), None).values.tolist():
+            same = known.setdefault((event[0], *event[3:]), event)
+            same[1:3] = min(same[1], event[1]), max(same[2], event[2])
+    events = sorted(known.values(), key=lambda e: e[:2])
+    done, current = outages_of(events, before)
+    found = [o for o in [*done, current] if o] or [[None, None, None, None]]
+    yield pd.DataFrame([[key[0], since, *o] for o in found], columns=["store_id", "since", "start", "end", "first_reason", "events"]).astype(
+        {"start": "Int64", "end": "Int64", "events": "Int64"})
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
-            return
-        known = tables.read("events")
-        b = batch.select(*[F.col(c) for c in EVENT_SCHEMA_COLUMNS])
-        first = b.groupBy(*EVENT_KEY).agg(
-            F.min("log_id").alias("log_id"), F.min("received_ts").alias("received_ts"),
-            F.min("created_date").alias("created_date"),
-        )
-        new = first.join(known, _same_event(first, known), "left_anti").persist()
-        if new.isEmpty():
-            tables.commit(batch_id, replace=compacted(tables, "events", compact_every), append={"events": new})
-            new.unpersist()
-            return
-        # Outages that ended by a store's last online event preceding its earliest new event
-        # cannot change: only events after that event are re-read and only later outages are
-        # replaced. Late data is at most days old, so the re-read span stays short.
-        key = F.struct("created_ts", "log_id")
-        earliest = new.groupBy("store_id").agg(F.min(key).alias("_first_new"))
-        online_before = (
-            known.where(F.col("status") == "active")
-            .join(earliest, "store_id", "inner")
-            .where(key < F.col("_first_new"))
-            .groupBy("store_id")
-            .agg(F.max(key).alias("_boundary"))
-        )
-        bounds = earliest.join(online_before, "store_id", "left").select("store_id", "_boundary")
-        after = F.col("_boundary").isNull() | (key > F.col("_boundary"))
-        events = known.unionByName(new).join(bounds, "store_id", "inner").where(after).drop("_boundary")
-        recomputed = store_outages(events)
-        current = tables.read("outages")
-        kept = current.join(bounds, "store_id", "inner").where(
-            F.col("end_ts").isNotNull() & (F.col("end_ts") <= F.col("_boundary.created_ts"))
-        ).drop("_boundary")
-        untouched = current.join(bounds, "store_id", "left_anti")
-        replaced = untouched.unionByName(kept).unionByName(recomputed)
-        tables.commit(
-            batch_id, replace={"outages": replaced, **compacted(tables, "events", compact_every)}, append={"events": new}
-        )
-        new.unpersist()
+    oldest = max(e[2] for e in events) - lateness
+    past = [e for e in events if e[0] < oldest]
+    if past:
+        before = outages_of(past, before)[1]
+        since = before[0] if before else past[-1][0] + 1
+    state.update((json.dumps([events[len(past):], before, since]),))
 
-    query = (
-        distinct.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return tables.read("outages")
 
+def run_store_outages_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = 1, lateness: dt.timedelta = dt.timedelta(days=31)
+) -> DataFrame:
+    """Process the status-log files in ``source_dir`` as a stream and return the outage table.
+
+    An event may be received up to ``lateness`` after it happened, and files come in receive order.
+    """
+    log = file_stream(spark, source_dir, SCHEMAS["availability_log"], files_per_batch)
+    micros = {name: F.unix_micros(F.col(f"{name}_ts").cast("timestamp")) for name in ("created", "received")}
+    update = partial(_update, lateness=int(lateness.total_seconds() * 1_000_000))
+    found = log.withColumns(micros).select("store_id", *EVENT_COLUMNS).groupBy("store_id").applyInPandasWithState(
+        lambda key, batches, state: update(key, batches, state), FOUND_SCHEMA, "held string", "append", GroupStateTimeout.NoTimeout)
+    outages = Appended(spark, f"{work_dir}/outages", FOUND_SCHEMA)
+    run_to_end(found, outages.add, work_dir)
 
-EVENT_SCHEMA_COLUMNS = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
+    later = Window.partitionBy("store_id").orderBy("batch_id").rangeBetween(1, Window.unboundedFollowing)
+    rows = outages.read().distinct().withColumn("replaced_since", F.min("since").over(later))
+    valid = rows.where("start IS NOT NULL AND (replaced_since IS NULL OR start < replaced_since)")
+    start, end = (F.timestamp_micros(c).cast("timestamp_ntz") for c in ("start", "end"))
+    return valid.select("store_id", start.alias("start_ts"), end.alias("end_ts"), "first_reason", "events").select(
+        "store_id", "start_ts", "end_ts", F.floor(micros_between("start_ts", "end_ts") / 60_000_000).cast("bigint").alias("minutes"), "first_reason", "events")

@@ -1,8 +1,8 @@
 """Brand search demand maintained from the search log read as a stream.
 
-A table remembers the ids of all searches counted so far, so a copy is dropped however late it comes. Each micro-batch matches
-its searches to brands (a static table) and appends its per brand, quarter and user counts as one
-more segment; the counts are additive, so the quarterly table is their sum at any time.
+The stream's state remembers the ids of all searches, so a copy is dropped however late it comes. Each batch matches its
+searches to brands (a static table) and adds its counts per brand, quarter and user; the counts are additive, so the
+quarterly table is their sum at any time.
 """
 
 from __future__ import annotations
@@ -15,48 +15,21 @@ from pyspark.sql import functions as F
 from marketlens.functions.calendar import DEFAULT_AS_OF, ntz
 from marketlens.operators.search import demand_counts, demand_from_counts, key_lengths, match_brands
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.tables import VersionedTables, bucket_of, buckets_in, compacted
+from marketlens.streaming.appended import Appended, file_stream, run_to_end
 
 COUNT_SCHEMA = "brand string, quarter_start date, user_id bigint, searches bigint"
-ID_SCHEMA = "search_id bigint, bucket bigint"
 
 
 def run_search_demand_stream(
-    spark: SparkSession,
-    source_dir: str,
-    brands: DataFrame,
-    work_dir: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-    files_per_batch: int | None = 1,
-    compact_every: int = 20,
+    spark: SparkSession, source_dir: str, brands: DataFrame, work_dir: str, as_of: dt.date = DEFAULT_AS_OF, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Process the search files in ``source_dir`` as a stream and return quarterly brand demand."""
-    reader = spark.readStream.schema(SCHEMAS["search_log"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    searches = reader.parquet(source_dir).where(F.col("search_ts") < ntz(as_of + dt.timedelta(days=1)))
-    tables = VersionedTables(spark, f"{work_dir}/tables", {"counts": COUNT_SCHEMA, "ids": ID_SCHEMA})
+    searches = file_stream(spark, source_dir, SCHEMAS["search_log"], files_per_batch).where(F.col("search_ts") < ntz(as_of + dt.timedelta(days=1)))
+    counts = Appended(spark, f"{work_dir}/counts", COUNT_SCHEMA)
     lengths = key_lengths(brands)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if tables.committed(batch_id):
-            return
-        distinct = batch.dropDuplicates(["search_id"]).withColumn("bucket", bucket_of("search_id")).persist()
-        new = distinct.join(tables.read("ids", buckets_in(distinct)).select("search_id"), "search_id", "left_anti").persist()
-        counts = demand_counts(match_brands(new.drop("bucket"), brands, lengths=lengths)).select("brand", "quarter_start", "user_id", "searches")
-        tables.commit(
-            batch_id,
-            replace=compacted(tables, "counts", compact_every) | compacted(tables, "ids", 10 * compact_every),
-            append={"counts": counts, "ids": new.select("search_id", "bucket")},
-        )
-        new.unpersist()
-        distinct.unpersist()
-
-    query = (
-        searches.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return demand_from_counts(tables.read("counts"), brands, as_of)
+        counts.add(demand_counts(match_brands(batch, brands, lengths=lengths)).select("brand", "quarter_start", "user_id", "searches"), batch_id)
+
+    run_to_end(searches.dropDuplicates(["search_id"]), apply, work_dir)
+    return demand_from_counts(counts.read().distinct(), brands, as_of)

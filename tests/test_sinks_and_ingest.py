@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans import sinks
 from marketlens.sources import ingest
-from marketlens.sources.dated import DatedTable
-from marketlens.sources.tables import SCHEMAS, Tables, current_orders
+from marketlens.sources.tables import Tables, current_orders
 from tests.rows import table
 
 
@@ -81,44 +80,28 @@ def test_order_ingest_batches_equal_union(spark, tmp_path):
     assert sorted(inc.select(cols).collect()) == sorted(once.select(cols).collect())
 
 
-def test_a_batch_leaves_the_other_days_in_place(spark, tmp_path):
-    def order(order_id, day, state, hour):
-        at = dt.datetime(2026, 1, day, hour)
-        return {"order_id": order_id, "store_id": 1, "order_date": at.date(), "state": state, "updated_ts": at}
+def _order(order_id, day, state, hour):
+    at = dt.datetime(2026, 1, day, hour)
+    return {"order_id": order_id, "store_id": 1, "order_date": at.date(), "state": state, "updated_ts": at}
 
+
+def test_versions_that_change_an_orders_date_are_refused(spark, tmp_path):
     base = str(tmp_path / "ingest")
-    first = [order(1, 5, "failed", 1), order(2, 6, "failed", 1), order(3, 7, "failed", 1), order(4, 7, "failed", 1)]
-    ingest.order_facts_ingest(table(spark, "order_facts", first), base)
-    tables = ingest.order_tables(spark, base)
-    before = [t.folders() for t in tables]
-    moved = order(3, 8, "delivered", 2)  # a later version may carry another date
-    got = ingest.order_facts_ingest(table(spark, "order_facts", [order(2, 6, "delivered", 3), moved]), base)
-    assert {r.order_id: (r.state, r.order_date.day, r.version_count) for r in got.collect()} == {
-        1: ("failed", 5, 1), 2: ("delivered", 6, 2), 3: ("delivered", 8, 2), 4: ("failed", 7, 1)}
-    for old, new in zip(before, (t.folders() for t in tables)):
-        assert [d.day for d in old if old[d] == new[d]] == [5]
-
-    stored = DatedTable(spark, str(tmp_path / "upsert"), SCHEMAS["order_facts"])
-    start = table(spark, "order_facts", first)
-    stored.replace(start, stored.days_of(start))
-    batch = table(spark, "order_facts", [order(2, 6, "delivered", 3), order(1, 5, "delivered", 0), order(9, 9, "failed", 1)])
-    for expected in ({2}, set()):
-        rows = ingest.order_versions_upsert(stored, batch).collect()
-        assert {r.order_id: r.state for r in rows} == {1: "failed", 2: "delivered", 3: "failed", 4: "failed", 9: "failed"}
-        assert {r.order_id for r in rows if r.was_updated} == expected
+    ingest.order_facts_ingest(table(spark, "order_facts", [_order(1, 5, "failed", 1), _order(2, 6, "failed", 1)]), base)
+    got = ingest.order_facts_ingest(table(spark, "order_facts", [_order(1, 5, "delivered", 3), _order(2, 8, "delivered", 2)]), base)
+    assert {r.order_id: (r.state, r.order_date.day, r.version_count) for r in got.collect()} == {1: ("delivered", 5, 2), 2: ("failed", 6, 1)}
+    refused = sinks.read_published(spark, base, "quarantine").collect()
+    assert [(r.order_id, r.reason) for r in refused] == [(2, "changed order_date")]
 
 
-def test_merge_keeps_newer_and_is_idempotent(spark):
-    v = _versions(spark).where("order_id IN (1, 5)")
-    old = current_orders(v.where("state = 'in_progress' OR order_id = 5"))
-    batch = v.where("state = 'delivered'")
-    merged = ingest.merge_order_versions(old, batch)
-    got = {r.order_id: (r.state, r.was_updated) for r in merged.collect()}
-    assert got == {1: ("delivered", True), 5: ("failed", False)}
-    again = ingest.merge_order_versions(merged.drop("was_updated"), batch)
-    assert {r.order_id: (r.state, r.was_updated) for r in again.collect()} == {1: ("delivered", False), 5: ("failed", False)}
-    stale = ingest.merge_order_versions(merged.drop("was_updated"), v.where("state = 'in_progress'"))
-    assert {r.order_id: r.state for r in stale.collect()} == {1: "delivered", 5: "failed"}
+def test_upsert_keeps_newer_and_is_idempotent(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    ingest.add_versions(table(spark, "order_facts", [_order(1, 5, "failed", 1), _order(2, 6, "failed", 1), _order(3, 7, "failed", 1)]), path)
+    batch = table(spark, "order_facts", [_order(2, 6, "delivered", 3), _order(1, 5, "delivered", 0), _order(9, 9, "failed", 1)])
+    for expected in ({2}, set()):
+        rows = ingest.order_versions_upsert(path, batch).collect()
+        assert {r.order_id: r.state for r in rows} == {1: "failed", 2: "delivered", 3: "failed", 9: "failed"}
+        assert {r.order_id for r in rows if r.was_updated} == expected
 
 
 def test_search_and_status_ingest(spark, sf001):
