@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import advertising, cohorts, customers, estimates, forecast, risk, finance, items, network, operations, promotions, quality, search
+from marketlens.operators import advertising, cohorts, customers, estimates, exam_leaks, forecast, risk, finance, items, network, operations, promotions, quality, search
 from marketlens.operators import orders as order_ops
+from marketlens.plans import order_journal as journals
 from marketlens.plans import chain_report, other_reports, roster_report, sinks, store_report
 from marketlens.session import shared_root, stored
 from marketlens.sources import ingest
@@ -442,13 +443,16 @@ def partner_week_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Ads:
-    """The advertising inputs of one country, derived once per job."""
+    """The advertising inputs of one country. With ``keep``, those that a job reads several times are stored."""
+
+    def __init__(self, t: Tables, country: str = advertising.DEFAULT_COUNTRY, keep: bool = False):
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            return stored(df, name) if keep else df
 
-    def __init__(self, t: Tables, country: str = advertising.DEFAULT_COUNTRY):
         self.t = t
-        self.signups = advertising.ad_signups(t.ad_campaigns, t.stores, country)
+        self.signups = kept(advertising.ad_signups(t.ad_campaigns, t.stores, country), "ad_signups")
         self.advertisers = advertising.advertisers(t.stores, self.signups, country)
-        self.catalog = advertising.ad_campaign_catalog(t.ad_campaigns, t.stores, country)
+        self.catalog = kept(advertising.ad_campaign_catalog(t.ad_campaigns, t.stores, country), "ad_catalog")
         self.billing = advertising.ad_billing(t.ad_charges, self.catalog, country)
         self.status = advertising.ad_campaign_status(t.ad_campaigns)
 
@@ -458,7 +462,7 @@ class _Ads:
 
     @property
     def summary(self) -> DataFrame:
-        return advertising.advertiser_summary(self.advertisers, self.catalog, self.status, self.billing, self.attribution)
+        return advertising.advertiser_summary(self.advertisers, self.catalog, self.billing, self.attribution)
 
     @property
     def roas_weekly(self) -> DataFrame:
@@ -486,7 +490,7 @@ def advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_campaign_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ad campaign and placement link with store, dates, state, kind and price."""
-    return _Ads(_t(spark, data_dir)).catalog
+    return _Ads(_t(spark, data_dir)).catalog.drop("status")
 
 
 def ad_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,18 +535,18 @@ def ad_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertiser_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser: listings, active listings, spend, free days, sponsored orders, ROAS."""
-    return _Ads(_t(spark, data_dir)).summary
+    return _Ads(_t(spark, data_dir), keep=True).summary
 
 
 def ad_placement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser: home-screen and search placement state (active, ended or none)."""
     a = _Ads(_t(spark, data_dir))
-    return advertising.ad_placement_coverage(a.advertisers, a.catalog, a.status)
+    return advertising.ad_placement_coverage(a.advertisers, a.catalog)
 
 
 def ad_portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertiser counts by city and zone, by city and overall with spend and facets."""
-    a = _Ads(_t(spark, data_dir))
+    a = _Ads(_t(spark, data_dir), keep=True)
     return advertising.ad_portfolio_rollup(a.summary, a.advertisers)
 
 
@@ -554,7 +558,7 @@ def ad_roas_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertiser_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisers ranked within city and zone by active listings, then name."""
-    a = _Ads(_t(spark, data_dir))
+    a = _Ads(_t(spark, data_dir), keep=True)
     return advertising.advertiser_ranking(a.summary, a.advertisers)
 
 
@@ -565,7 +569,7 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisers whose name, id, brand or group contains "kitchen"."""
-    a = _Ads(_t(spark, data_dir))
+    a = _Ads(_t(spark, data_dir), keep=True)
     return advertising.filter_advertisers(a.summary, a.advertisers)
 
 
@@ -707,6 +711,44 @@ def roster_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def customer_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner and month: its share of its customers' orders, exclusive customers and the top rival."""
+    t = _t(spark, data_dir)
+    return customers.customer_share_monthly(_orders(t), t.stores)
+
+
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store weeks whose reported orders, refunds or income changed through later restatements."""
+    return order_ops.report_corrections(_t(spark, data_dir).order_facts)
+
+
+def store_peer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's place among the stores of its city in orders, check, cooking, bad and lost orders."""
+    t = _t(spark, data_dir)
+    return network.store_peer_standing(_orders(t), t.stores)
+
+
+def order_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order of a year in readable words; writes one list per store, newest orders first."""
+    t = _t(spark, data_dir)
+    journal = stored(journals.order_journal(_orders(t), _money(t), t.order_details, t.redemptions, t.code_labels), "order_journal")
+    journals.write_journals(journal, _out(spark, "order_journal"))
+    return journal
+
+
+def outage_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and week: orders and revenue probably lost while offline, by the store's own usual rate."""
+    t = _t(spark, data_dir)
+    events = stored(operations.distinct_status_events(t.availability_log), "status_events")
+    return operations.outage_lost_orders(events, _orders(t))
+
+
+def benchmark_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each benchmark item the crawled corpus contains after each crawl."""
+    t = _t(spark, data_dir)
+    return exam_leaks.benchmark_drift(t.exam_items, t.crawl_texts)
+
+
 # --- estimates and models -----------------------------------------------------------------------
 
 

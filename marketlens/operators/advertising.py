@@ -97,13 +97,13 @@ def placement_kind(content_type: Column) -> Column:
 
 def ad_campaign_catalog(ad_campaigns: DataFrame, stores: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """One row per campaign of the country's stores and placement element (one NULL row when it has
-    none), with store, dates, state, placement kind and parsed price."""
+    none), with store, dates, state, placement kind, parsed price and effective status."""
     local = stores.where(F.col("country") == country).select("store_id")
-    c = ad_campaigns.join(local, "store_id", "left_semi").withColumns(daily_price())
+    c = ad_campaigns.join(local, "store_id", "left_semi").withColumns({**daily_price(), "status": campaign_status()["status"]})
     e = c.select("*", F.explode_outer("placements").alias("_p"))
     return e.select(
         "campaign_id", "store_id", placement_kind(F.col("_p.content_type")).alias("placement"),
-        F.col("_p.city_id").alias("placement_city_id"), "state", "start_ts", "end_ts", "price", "currency",
+        F.col("_p.city_id").alias("placement_city_id"), "state", "start_ts", "end_ts", "price", "currency", "status",
     )
 
 
@@ -124,28 +124,31 @@ def ad_billing(ad_charges: DataFrame, catalog: DataFrame, country: str = DEFAULT
     )
 
 
-def ad_campaign_status(ad_campaigns: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Each campaign's effective status from its last sign-up (greatest store, start, id), its own
-    state and whether it has ended."""
-    last = F.array_max(
-        F.transform("signups", lambda s: F.struct(s["store_id"], s["start_ts"], s["signup_id"], s["state"]))
-    )
+def _last_signup() -> Column:
+    """The last sign-up of a campaign: that of the greatest store, start and id."""
+    return F.array_max(F.transform("signups", lambda s: F.struct(s["store_id"], s["start_ts"], s["signup_id"], s["state"])))
+
+
+def campaign_status(now: dt.datetime = DEFAULT_NOW) -> dict[str, Column]:
+    """``ended`` and the effective ``status`` of a campaign, from its last sign-up, its own state and its end."""
     ended = F.coalesce(F.col("end_ts") < ntz(now), F.lit(False))
-    st = F.col("_last.state")
+    last = _last_signup()["state"]
     status = (
-        F.when(st == "disabled", "disabled")
-        .when(st == "cost_aborted", "aborted")
-        .when(st == "active", F.when(ended, "finished").otherwise("active"))
+        F.when(last == "disabled", "disabled")
+        .when(last == "cost_aborted", "aborted")
+        .when(last == "active", F.when(ended, "finished").otherwise("active"))
         .when(F.col("state") == "aborted", "aborted")
         .when(ended, "finished")
         .when(F.col("state") == "approved", "active")
         .otherwise(F.col("state"))
     )
-    c = ad_campaigns.select("campaign_id", "store_id", "state", "end_ts", last.alias("_last"))
-    return c.select(
-        "campaign_id", "store_id", F.col("_last.signup_id").alias("last_signup_id"), ended.alias("ended"),
-        status.alias("status"),
-    )
+    return {"ended": ended, "status": status}
+
+
+def ad_campaign_status(ad_campaigns: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Each campaign's effective status."""
+    found = ad_campaigns.withColumns({"last_signup_id": _last_signup()["signup_id"], **campaign_status(now)})
+    return found.select("campaign_id", "store_id", "last_signup_id", "ended", "status")
 
 
 def active_signup_counts(signups: DataFrame) -> DataFrame:
@@ -236,28 +239,22 @@ def ad_billing_proration(billing: DataFrame, ad_campaigns: DataFrame) -> DataFra
 def ad_billing_reconciliation(proration: DataFrame) -> DataFrame:
     """Expected against actual charges per store and billing period, plus a per-store total row
     (period NULL) over all kept rows."""
-    g = proration.groupBy("store_id", "period_id").agg(
-        F.sum("expected").alias("expected"), F.sum("charge").cast("double").alias("actual")
-    )
-    t = proration.groupBy("store_id").agg(
-        F.sum("expected").alias("expected"), F.sum("charge").cast("double").alias("actual")
-    ).select("store_id", F.lit(None).cast("bigint").alias("period_id"), "expected", "actual")
-    out = g.unionByName(t)
+    store, period = F.col("store_id"), F.col("period_id")
+    out = proration.groupingSets([[store, period], [store]], store, period).agg(
+        F.sum("expected").alias("expected"), F.sum("charge").cast("double").alias("actual"))
     return out.withColumn("difference", F.col("actual") - F.col("expected"))
 
 
 def advertiser_summary(
     advertisers_df: DataFrame,
     catalog: DataFrame,
-    status: DataFrame,
     billing: DataFrame,
     attribution: DataFrame,
 ) -> DataFrame:
     """Per advertiser: listings, active listings, all-time spend and free days, sponsored orders
     and GMV, and headline ROAS (180-day GMV over all-time spend). Each input is aggregated to
     store grain before the joins."""
-    cat = catalog.join(status.select("campaign_id", "status"), "campaign_id", "left")
-    listings = cat.groupBy("store_id").agg(
+    listings = catalog.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("listings"), F.count_if(F.col("status") == "active").alias("active_listings")
     )
     money = billing.groupBy("store_id").agg(
@@ -285,10 +282,9 @@ def advertiser_summary(
     )
 
 
-def ad_placement_coverage(advertisers_df: DataFrame, catalog: DataFrame, status: DataFrame) -> DataFrame:
+def ad_placement_coverage(advertisers_df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per advertiser, for home-screen and search placements: active, ended or none."""
-    cat = catalog.join(status.select("campaign_id", "status"), "campaign_id", "left")
-    g = cat.groupBy("store_id").agg(
+    g = catalog.groupBy("store_id").agg(
         *[
             F.struct(
                 F.bool_or((F.col("placement") == p) & (F.col("status") == "active")).alias("active"),
@@ -309,33 +305,19 @@ def ad_portfolio_rollup(summary: DataFrame, advertisers_df: DataFrame) -> DataFr
     """Advertiser counts by city and zone, by city, and overall, with active stores, listings,
     spend, and (overall only) distinct cities, zones and managers."""
     j = summary.join(advertisers_df.select("store_id", "city_name", "zone", "manager"), "store_id", "inner")
-    measures = [
+    level = F.element_at(F.array(*map(F.lit, ["city_zone", "city", "overall"])), F.array_position(F.array(F.lit(0), F.lit(1), F.lit(3)), F.grouping_id()).cast("int"))
+
+    def values(column: str) -> Column:
+        return F.when(F.grouping_id() == 3, F.size(F.collect_set(column))).cast("bigint")
+
+    return j.select("*", F.col("city_name").alias("_city"), F.col("zone").alias("_zone")).rollup("city_name", "zone").agg(
+        level.alias("level"),
         F.count(F.lit(1)).alias("stores"),
         F.count_if(F.col("active_listings") > 0).alias("active_stores"),
         F.sum("active_listings").alias("active_listings"),
         F.sum("spend").cast("decimal(38,2)").alias("spend"),
-    ]
-    null_l = F.lit(None).cast("bigint")
-    cz = j.groupBy("city_name", "zone").agg(*measures).select(
-        F.lit("city_zone").alias("level"), "city_name", "zone", "stores", "active_stores", "active_listings", "spend",
-        null_l.alias("cities"), null_l.alias("zones"), null_l.alias("managers"),
-    )
-    c = j.groupBy("city_name").agg(*measures).select(
-        F.lit("city").alias("level"), "city_name", F.lit(None).cast("string").alias("zone"), "stores",
-        "active_stores", "active_listings", "spend", null_l.alias("cities"), null_l.alias("zones"),
-        null_l.alias("managers"),
-    )
-    o = j.agg(
-        *measures,
-        F.count_distinct("city_name").alias("cities"),
-        F.count_distinct("zone").alias("zones"),
-        F.count_distinct("manager").alias("managers"),
-    ).where(F.col("stores") > 0).select(
-        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("city_name"),
-        F.lit(None).cast("string").alias("zone"), "stores", "active_stores", "active_listings", "spend", "cities",
-        "zones", "managers",
-    )
-    return cz.unionByName(c).unionByName(o)
+        values("_city").alias("cities"), values("_zone").alias("zones"), values("manager").alias("managers"),
+    ).select("level", "city_name", "zone", "stores", "active_stores", "active_listings", "spend", "cities", "zones", "managers")
 
 
 def filter_overlapping(

@@ -6,10 +6,12 @@ run over a partner's distinct weeks or a partner-week's stores, both small after
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import report_month
+from marketlens.functions.calendar import DEFAULT_AS_OF, in_range, lookback, report_month
 from marketlens.functions.numeric import br, r, ratio, z
 
 
@@ -278,3 +280,32 @@ def network_customers(mix: DataFrame, stores: DataFrame) -> DataFrame:
         F.coalesce(r(ratio(F.col("returning_customers") * 100.0, u), 0), _zero(0)).alias("returning_share"),
         r(ratio((u - F.col("_pu")) * 100.0, F.col("_pu")), 0).alias("unique_change"),
     )
+
+
+#: Whether more is better, for each measure in which stores of a city are compared.
+PEER_METRICS = {"orders": True, "avg_check": True, "avg_cooking": False, "bad_rate": False, "lost_rate": False}
+
+
+def store_peer_standing(orders: DataFrame, stores: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 56) -> DataFrame:
+    """Where each store stands among the stores of its city: one row per store and measure that has a value."""
+    o = orders.where(in_range("order_date", *lookback(as_of, days)))
+    delivered = F.col("state") == "delivered"
+
+    def mean(column: str) -> Column:
+        value = F.when(delivered, F.col(column))
+        return F.sum(value).cast("decimal(24,4)") / F.nullif(F.count(value), F.lit(0)).cast("decimal(12,0)")
+
+    def percent(part: Column, whole: Column) -> Column:
+        return F.count_if(part).cast("decimal(12,0)") * 100 / F.nullif(F.count_if(whole), F.lit(0)).cast("decimal(12,0)")
+
+    values = {
+        "orders": F.count_if(delivered), "avg_check": mean("gmv"), "avg_cooking": mean("cooking_minutes"), "bad_rate": percent(delivered & _false_if_null(F.col("is_bad")), delivered),
+        "lost_rate": percent(F.col("state").isin("rejected", "cancelled", "failed"), F.col("state") != "in_progress"),
+    }
+    per_store = o.groupBy("store_id").agg(*[r(value, 4).alias(name) for name, value in values.items()])
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value"), F.when(F.lit(more), -F.col(name)).otherwise(F.col(name)).alias("worse")) for name, more in PEER_METRICS.items()]))
+    long = per_store.join(stores.select("store_id", "city_id"), "store_id").select("store_id", "city_id", rows.alias("m")).select("store_id", "city_id", "m.*").where("value IS NOT NULL")
+    city = ["city_id", "metric"]
+    peers = long.groupBy(*city).agg(F.median("value").cast("double").alias("city_median"), F.count(F.lit(1)).alias("peers"))
+    ranked = long.withColumn("rank", F.rank().over(Window.partitionBy(*city).orderBy("worse")))
+    return ranked.join(peers, city).select("store_id", "metric", "city_id", "value", "city_median", "peers", "rank")

@@ -255,3 +255,51 @@ def outage_minutes_weekly(outages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
         "store_id", "week_start", "outages",
         F.round(F.col("_micros") / 60_000_000.0, 1).alias("offline_minutes"),
     )
+
+
+HOUR = 3_600_000_000  # microseconds
+
+
+def outage_lost_orders(events: DataFrame, orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per store and week: the orders and revenue that a store probably lost while offline.
+
+    A store's offline time is valued at its own rate of orders in the same hour of the week while online. Outages are cut
+    into hours, and orders find the outage that they fall into by store and hour, so no store's history is held in one place.
+    """
+    def micros(column: str) -> Column:
+        return F.unix_micros(F.col(column).cast("timestamp"))
+
+    def hour(at: Column) -> Column:
+        return F.floor(at / HOUR)
+
+    end = int(dt.datetime.combine(monday_of(as_of), dt.time(), dt.timezone.utc).timestamp()) * 1_000_000
+    lives = events.groupBy("store_id").agg(F.min(micros("created_ts")).alias("first")).where(F.col("first") < end)
+
+    outages = store_outages(events).select("store_id", micros("start_ts").alias("start"), F.least(F.coalesce(micros("end_ts"), F.lit(end)), F.lit(end)).alias("end"))
+    pieces = outages.where("start < end").select("*", F.explode(F.sequence(hour(F.col("start")), hour(F.col("end") - 1))).alias("hour")).select(
+        "store_id", "hour", F.greatest("start", F.col("hour") * HOUR).alias("start"), F.least("end", (F.col("hour") + 1) * HOUR).alias("end"))
+    offline = pieces.groupBy("store_id", "hour").agg(F.sum(F.col("end") - F.col("start")).alias("offline"), F.collect_list(F.struct("start", "end")).alias("pieces"))
+
+    placed = orders.where(F.col("state") == "delivered").select("store_id", micros("created_ts").alias("at"), z("price_after_discount").alias("revenue")).join(lives, "store_id")
+    placed = placed.where((F.col("at") >= F.col("first")) & (F.col("at") < end)).withColumn("hour", hour(F.col("at")))
+    is_online = ~F.coalesce(F.exists("pieces", lambda p: (F.col("at") >= p["start"]) & (F.col("at") < p["end"])), F.lit(False))
+    sold = placed.join(offline.select("store_id", "hour", "pieces"), ["store_id", "hour"], "left").withColumn("online", is_online).groupBy("store_id", "hour").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("online").alias("online_orders"), F.sum(F.when(F.col("online"), F.col("revenue"))).cast("double").alias("online_revenue"))
+
+    # Hours since 1970 began on a Thursday; the first Monday was 96 hours later.
+    slot = F.pmod(F.col("hour") - 96, F.lit(168)).alias("slot")
+    by_hour = offline.drop("pieces").join(sold, ["store_id", "hour"], "full").na.fill(0)
+    hours = by_hour.withColumn("week", F.floor((F.col("hour") - 96) / 168)).groupBy("store_id", "week", slot).agg(*[F.sum(c).alias(c) for c in ("offline", "orders", "online_orders", "online_revenue")])
+    slots = hours.groupBy("store_id", "slot").agg(*[F.sum(c).alias(f"all_{c}") for c in ("offline", "online_orders", "online_revenue")]).join(lives, "store_id")
+    begun = F.floor(F.col("first") / HOUR) - 96
+    whole = F.lit(end // HOUR - 96) / 168 - F.ceil((begun - F.col("slot")) / 168)
+    in_first = F.when(F.pmod(begun, F.lit(168)) == F.col("slot"), F.pmod("first", F.lit(HOUR))).otherwise(0)
+    online = whole * HOUR - in_first - F.col("all_offline")
+    rates = slots.select("store_id", "slot", *[F.when(online > 0, F.col(f"all_online_{c}") / online).otherwise(0.0).alias(f"{c}_rate") for c in ("orders", "revenue")])
+    found = hours.join(rates, ["store_id", "slot"]).groupBy("store_id", "week").agg(
+        F.sum("orders").alias("orders"), F.sum("offline").alias("offline"), *[F.sum(F.col("offline") * F.col(f"{c}_rate")).alias(f"lost_{c}") for c in ("orders", "revenue")])
+    grid = lives.select("store_id", F.explode(F.sequence(F.floor(begun / 168), F.lit((end // HOUR - 96) // 168 - 1).cast("bigint"))).alias("week"))
+    out = grid.join(found, ["store_id", "week"], "left").na.fill(0)
+    return out.select(
+        "store_id", F.date_add(F.lit(dt.date(1970, 1, 5)), (F.col("week") * 7).cast("int")).alias("week_start"), F.col("orders").cast("bigint"),
+        (F.col("offline") / 60_000_000).cast("double").alias("offline_minutes"), F.col("lost_orders").cast("double"), F.col("lost_revenue").cast("double"))

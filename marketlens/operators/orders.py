@@ -7,14 +7,16 @@ order, its latest version). Scoping to a lookback is done here with literal boun
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import (
     DEFAULT_AS_OF,
     in_range,
     micros_between,
+    monday_of,
     report_month,
     week_label,
     week_start,
@@ -171,3 +173,39 @@ def order_money_audit(orders: DataFrame, order_money: DataFrame) -> DataFrame:
         F.count_if(F.col("money_rows") > 1).alias("duplicate_money"),
         F.count_if(mismatch).alias("date_mismatch"),
     )
+
+
+def report_corrections(order_facts: DataFrame, as_of: dt.date = DEFAULT_AS_OF, vat=VAT) -> DataFrame:
+    """Store weeks whose reported figures have changed since, because orders were restated later.
+
+    A week is reported at 00:00 on the Monday after it, from each order's newest version at that moment. Both versions of an
+    order are found in one pass over its versions, and both reports are summed in one aggregation.
+    """
+    week = week_start("order_date")
+    sent_at = F.date_add(week, 7).cast("timestamp_ntz")
+    v = order_facts.where(F.col("order_date") < F.lit(monday_of(as_of)))
+    row = F.struct("state", "store_id", "price_after_discount", "commission", "refunded")
+    known = F.when(F.col("updated_ts") < sent_at, F.col("updated_ts"))
+    versions = v.groupBy("order_id", "order_date").agg(F.max_by(row, known).alias("sent"), F.max_by(row, "updated_ts").alias("now"))
+
+    def store(report: str) -> Column:
+        """The store for which an order counts in a report."""
+        return F.when(F.col(f"{report}.state") == "delivered", F.col(f"{report}.store_id"))
+
+    same = store("sent").eqNullSafe(store("now"))
+    entries = F.array(*[F.struct(F.lit(report).alias("report"), store(report).alias("store_id"), same.alias("same"), *[F.col(f"{report}.{c}").alias(c) for c in ("price_after_discount", "commission", "refunded")]) for report in ("sent", "now")])
+    e = versions.select(week.alias("week_start"), F.explode(entries).alias("e")).select("week_start", "e.*").where("store_id IS NOT NULL")
+
+    def figures(report: str) -> list[Column]:
+        def total(value: Column) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("report") == report, value)), F.lit(0))
+
+        income = total(z("price_after_discount")) - total(z(F.col("commission") * F.lit(vat))) - total(z("refunded"))
+        return [F.count_if(F.col("report") == report).alias(f"orders_{report}"), r(total(z("refunded")), 0).alias(f"refunds_{report}"), r(income, 0).alias(f"net_income_{report}")]
+
+    moved = [F.count_if((F.col("report") == report) & ~F.col("same")).alias(name) for report, name in (("now", "added"), ("sent", "removed"))]
+    g = e.groupBy("store_id", "week_start").agg(*figures("sent"), *figures("now"), *moved)
+    measures = ["orders", "refunds", "net_income"]
+    changed = reduce(Column.__or__, [F.col(f"{m}_sent") != F.col(f"{m}_now") for m in measures])
+    return g.where(changed).select(
+        "store_id", "week_start", "orders_sent", "orders_now", "added", "removed", *[f"{m}_{report}" for m in measures[1:] for report in ("sent", "now")])

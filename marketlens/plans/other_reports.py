@@ -24,15 +24,14 @@ def advertising_report(
     adv = advertising.advertisers(t.stores, signups, country)
     catalog = advertising.ad_campaign_catalog(t.ad_campaigns, t.stores, country)
     billing = advertising.ad_billing(t.ad_charges, catalog, country)
-    status = advertising.ad_campaign_status(t.ad_campaigns)
     orders = current_orders(t.order_facts) if current is None else current
     attribution = advertising.ad_attribution_weekly(orders, t.order_details, signups)
-    summary = advertising.advertiser_summary(adv, catalog, status, billing, attribution)
+    summary = advertising.advertiser_summary(adv, catalog, billing, attribution)
     roas = advertising.ad_roas_weekly(attribution, billing)
     proration = advertising.ad_billing_proration(billing, t.ad_campaigns)
     per_store = (
         adv.join(summary, "store_id", "left")
-        .join(advertising.ad_placement_coverage(adv, catalog, status), "store_id", "left")
+        .join(advertising.ad_placement_coverage(adv, catalog), "store_id", "left")
         .join(advertising.advertiser_ranking(summary, adv).drop("city_name", "zone"), "store_id", "left")
         .join(advertising.active_signup_counts(signups), "store_id", "left")
     )
@@ -44,7 +43,7 @@ def advertising_report(
     docs = sinks.to_documents(sections, ["country", "city_name", "zone"], {"advertisers": ["rank"]})
     path = sinks.publish(docs, out_base, "documents", fmt="json")
     extracts = {
-        "campaigns": catalog.join(status.select("campaign_id", "status"), "campaign_id", "left"),
+        "campaigns": catalog,
         "roas": roas,
         "billing": billing.drop("period_start_ts", "period_end_ts"),
         "proration": proration,

@@ -82,6 +82,8 @@ SCHEMAS: dict[str, str] = {
         "entry_id bigint, report_id bigint, partner_id bigint, store_id bigint, display_name string, "
         "short_name string, city_name string"
     ),
+    "exam_items": "item_id bigint, text string",
+    "crawl_texts": "text_id bigint, crawl_date date, text string",
     "code_labels": "label_id bigint, domain string, code string, locale string, label string, revised_ts timestamp_ntz",
 }
 

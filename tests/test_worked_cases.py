@@ -185,7 +185,6 @@ def test_roas_examples(spark):
     w = advertising.ad_roas_weekly(attr, billing).first()
     assert (w.roas, w.tier) == (Decimal("5.0"), "high")
     adv = spark.createDataFrame([(5,)], "store_id bigint")
-    empty_cat = spark.createDataFrame([], "campaign_id bigint, store_id bigint, placement string")
-    status = spark.createDataFrame([], "campaign_id bigint, status string")
-    s = advertising.advertiser_summary(adv, empty_cat, status, billing, attr).first()
+    empty_cat = spark.createDataFrame([], "campaign_id bigint, store_id bigint, placement string, status string")
+    s = advertising.advertiser_summary(adv, empty_cat, billing, attr).first()
     assert s.headline_roas == Decimal("2.0") and s.listings == 0
