@@ -14,13 +14,16 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 MISSING_TEXT = ["None", "nan", "NaN", "null"]
 
 
-def conform_table(df: DataFrame, schema: StructType | str, defaults: dict | None = None) -> DataFrame:
+def conform_table(df: DataFrame, schema: StructType | str, defaults: dict | None = None, refused: str | None = None) -> DataFrame:
     """Return ``df`` with exactly the schema's columns and types, missing markers as NULL and the
-    given defaults filled in. Columns absent from ``df`` come back as NULL (or their default)."""
+    given defaults filled in. Columns absent from ``df`` come back as NULL (or their default).
+
+    ``refused`` names a further column that lists each value that did not fit its type, as (``column``, ``value``).
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     defaults = defaults or {}
-    cols = []
+    cols, misfits = [], []
     for field in schema.fields:
         if field.name in df.columns:
             c = F.col(field.name)
@@ -29,7 +32,8 @@ def conform_table(df: DataFrame, schema: StructType | str, defaults: dict | None
             if isinstance(field.dataType, StringType):
                 c = c.cast("string")
             else:
-                c = c.try_cast(field.dataType)
+                raw, c = c, c.try_cast(field.dataType)
+                misfits.append(F.when(raw.isNotNull() & c.isNull(), F.struct(F.lit(field.name).alias("column"), raw.cast("string").alias("value"))))
             if isinstance(field.dataType, (DoubleType, FloatType)):
                 c = F.nanvl(c, F.lit(None).cast(field.dataType.simpleString()))
         else:
@@ -37,4 +41,7 @@ def conform_table(df: DataFrame, schema: StructType | str, defaults: dict | None
         if field.name in defaults:
             c = F.coalesce(c, F.lit(defaults[field.name]).cast(field.dataType))
         cols.append(c.alias(field.name))
+    if refused:
+        none = F.array().cast("array<struct<column: string, value: string>>")
+        cols.append(F.coalesce(F.array_compact(F.array(*misfits)) if misfits else none, none).alias(refused))
     return df.select(*cols)

@@ -88,11 +88,22 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+#: Tables with a row or more for each order, which jobs join with each other.
+ORDER_TABLES = ("order_facts", "order_money", "order_details")
+
+
 class Tables:
-    """Lazy access to the marketplace tables stored under one folder (``<root>/<name>.parquet``)."""
+    """Lazy access to the marketplace tables stored under one folder (``<root>/<name>.parquet``).
+
+    A root ``catalog:<database>`` takes the tables of ``ORDER_TABLES`` from that database, where
+    :func:`save_by_order` has stored them in equal buckets, and the others from the folder named after a second colon.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.database = None
+        if root.startswith("catalog:"):
+            _, self.database, root = root.split(":", 2)
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
@@ -100,7 +111,9 @@ class Tables:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._cache:
+        if name not in self._cache and self.database and name in ORDER_TABLES:
+            self._cache[name] = self.spark.table(f"{self.database}.{name}")
+        elif name not in self._cache:
             self._cache[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._cache[name]
 
@@ -110,6 +123,17 @@ class Tables:
         raise AttributeError(name)
 
 
+def save_by_order(tables: Tables, database: str, buckets: int) -> None:
+    """Store the tables of ``ORDER_TABLES`` in ``database``, each in ``buckets`` buckets by ``order_id``.
+
+    Jobs that read them there reduce order versions and join orders with money and details without a shuffle. Choose
+    the number so that a bucket of the largest table fits a task, for example one for each 500 MB.
+    """
+    for name in ORDER_TABLES:
+        rows = tables.read(name).repartition(buckets, "order_id")  # so that each bucket is one file
+        rows.write.bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(f"{database}.{name}")
+
+
 ORDER_COLUMNS = [c.split(" ")[0] for c in SCHEMAS["order_facts"].split(", ")]
 
 

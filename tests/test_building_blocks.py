@@ -24,6 +24,13 @@ def test_week_labels_round_trip(spark):
     assert back.week_start == dt.date(2026, 4, 20) and back.report_month == dt.date(2026, 4, 1)
 
 
+def test_refused_values_are_listed(spark):
+    raw = spark.createDataFrame([("1", "x", None), ("2", "nan", "0.5"), ("three", "4", "5,0")], "id string, n string, v string")
+    rows = conform_table(raw, "id bigint, n int, v decimal(10,2), name string", refused="refused").collect()
+    assert [[tuple(v) for v in r.refused] for r in rows] == [[("n", "x")], [], [("id", "three"), ("v", "5,0")]]
+    assert "refused" in conform_table(raw.select("id"), "id string", refused="refused").columns
+
+
 def test_conform_table(spark):
     # Made-up raw rows with missing markers and malformed numbers.
     raw = spark.createDataFrame([("7", "None", "1.5", "nan"), ("x", " ", "2", "a")], "id string, name string, v string, d string")
