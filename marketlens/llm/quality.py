@@ -16,6 +16,8 @@ from math import log, pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.ranking import running_sums
+
 #: Most good documents that all rules together may reject in a stratum, and the chance that they reject more.
 RISK = 0.05
 MISTRUST = 0.05
@@ -120,8 +122,7 @@ def certify_thresholds(labelled: DataFrame) -> DataFrame:
     tests = sizes.agg(F.count("*") * len(RULES)).scalar()
     allowed = allowed_rejections(sizes.select("stratum", "n"), RISK / len(RULES), MISTRUST / tests)
 
-    above = "OVER (PARTITION BY stratum, rule ORDER BY value DESC)"
-    reached = tally.selectExpr("stratum", "rule", "value", *[f"SUM({c}) {above} AS {c}" for c in ("held", "good", "bad")])
+    reached = running_sums(tally, ["stratum", "rule"], [F.desc("value")], ["held", "good", "bad"])
     parted = F.col("bad") / F.col("all_bad") - F.col("good") / F.col("all_good")
     rated = reached.join(sizes, "stratum").join(allowed, "stratum").where("held <= allowed AND bad > 0 AND all_good > 0").withColumn("parted", parted)
     best = rated.where("parted > 0").groupBy("stratum", "rule").agg(F.max_by("value", F.struct("parted", "value")).alias("threshold"))
