@@ -22,7 +22,7 @@ UNKNOWN = "und"
 #: Characters whose runs are counted at once; bounds the memory that one long text needs.
 PIECE = 1_000_000
 #: Runs of letters and texts that one matrix product takes.
-BLOCK_RUNS, BLOCK_TEXTS = 60_000, 64
+BLOCK_RUNS, BLOCK_TEXTS = 8_000, 64
 
 _BITS = 21  # a code point's width, so that three fit into 64 bits
 
@@ -93,7 +93,10 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", language: str = "l
         for batch in batches:
             of: dict[str, list] = {}
             for value, name in zip(batch.column(0), batch.column(1).to_pylist()):
-                of.setdefault(name, []).append(letter_runs(value.as_py()))
+                texts = of.setdefault(name, [])
+                texts.append(letter_runs(value.as_py()))
+                if len(texts) == BLOCK_TEXTS:
+                    texts[:] = [_summed(*(np.concatenate(x) for x in zip(*texts)))]
             for name, texts in of.items():
                 runs, counts = _summed(*(np.concatenate(x) for x in zip(*texts)))
                 for k in range(0, len(runs), BLOCK_RUNS):
