@@ -27,7 +27,7 @@ WINDOW = 16
 #: Mean length of a chunk in bytes.
 CHUNK = 512
 #: What a Python worker remembers before it starts afresh, and the longest entries; bounds its memory.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 40_000, 500_000
+REMEMBERED_CHUNKS, REMEMBERED_WORDS = 20_000, 200_000
 LONGEST_CHUNK, LONGEST_WORD = 4096, 64
 #: Rows whose results are returned together. Spark may send thousands of long texts at once.
 ROWS = 200
