@@ -1,13 +1,18 @@
 """Orders lost while offline, against a plain walk through each store's hours."""
 
 import datetime as dt
+import glob
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
 from marketlens import jobs
+from marketlens.operators.operations import distinct_status_events, outage_lost_orders
+from marketlens.session import shared_root
+from tests.rows import table
 
 END = dt.datetime(2026, 2, 9)
 HOUR = dt.timedelta(hours=1)
@@ -62,3 +67,17 @@ def test_equals_a_plain_walk(spark, folder):
     for key, row in want.items():
         assert found[key] == pytest.approx(row, rel=1e-9, abs=1e-6), key
     assert sum(row[2] for row in want.values()) > 0
+
+
+def test_a_long_outage_takes_a_row_for_each_week(spark):
+    """A store that goes offline for a year, after an hour with two orders."""
+    start = dt.datetime(2025, 2, 3, 10)
+    log = [{"log_id": k, "store_id": 1, "created_ts": start + k * HOUR, "created_date": start.date(), "received_ts": start, "status": status} for k, status in enumerate(["active", "closed"])]
+    placed = [{"order_id": k, "store_id": 1, "state": "delivered", "created_ts": start + HOUR * k / 2, "price_after_discount": Decimal(5)} for k in range(3)]
+    found = outage_lost_orders(distinct_status_events(table(spark, "availability_log", log)), table(spark, "order_facts", placed))
+    rows = [tuple(r) for r in found.orderBy("week_start").collect()]
+    assert [r[2] for r in rows] == [3] + [0] * 52
+    assert rows[0][3:] == (pytest.approx(7 * 24 * 60 - 11 * 60), 0, 0)
+    assert all(r[3:] == pytest.approx((7 * 24 * 60, 2, 10)) for r in rows[1:])
+    pieces = max(glob.glob(f"{shared_root(spark).removeprefix('file:')}/marketlens/outage_weeks-*"), key=os.path.getmtime)
+    assert spark.read.parquet(pieces).count() == 53
