@@ -1,6 +1,7 @@
 """Benchmark items that leak into a corpus, against comparing all runs of words."""
 
 import datetime as dt
+import glob
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,6 +11,7 @@ import regex
 
 from marketlens import jobs
 from marketlens.operators.exam_leaks import benchmark_drift
+from marketlens.session import shared_root
 from tests.rows import table
 
 
@@ -51,3 +53,12 @@ def test_short_items_and_empty_texts(spark):
     full = Decimal("100.0")
     assert rows == {(1, 1): (0, 0, 0, 0), (1, 2): (2, full, 2, 1), (1, 3): (2, full, 0, 1), (2, 1): (0, None, 0, 0), (2, 2): (0, None, 0, 0), (2, 3): (0, None, 0, 0)}
     assert benchmark_drift(items.limit(0), texts).count() == 0
+
+
+def test_only_runs_that_an_item_has_are_kept(spark):
+    """Texts are cut into nearly as many runs as they have words; few of these are an item's."""
+    items = table(spark, "exam_items", [{"item_id": 1, "text": "a b c d e f g h i"}, {"item_id": 2, "text": "z"}])
+    texts = table(spark, "crawl_texts", [{"text_id": k, "crawl_date": dt.date(2026, 1, 1), "text": t} for k, t in enumerate(["x y b c d e f g h i j k l", "q r s t u v w x y"])])
+    assert [r.leaked_words for r in benchmark_drift(items, texts).orderBy("item_id").collect()] == [8, 0]
+    kept = max(glob.glob(f"{shared_root(spark).removeprefix('file:')}/marketlens/shared_runs-*"), key=os.path.getmtime)
+    assert [tuple(r) for r in spark.read.parquet(kept).select("text_id", "run").collect()] == [(0, "b c d e f g h i")]
