@@ -120,3 +120,23 @@ def test_report_for_chosen_stores_with_labels(spark, sf001, tmp_path):
     whole = {r.order_id: r for r in jobs.incident_report(spark, sf001).collect()}
     rows = cancelled.collect()
     assert rows and all((r.state, r.reason) == (whole[r.order_id].state, whole[r.order_id].reason) for r in rows)
+
+
+def test_number_of_report_files_does_not_follow_the_number_of_partners(spark, tmp_path):
+    day = dt.date(2026, 2, 3)
+    when = dt.datetime.combine(day, dt.time(12))
+    ids = range(1, 61)
+    rows = {
+        "stores": [{"store_id": k, "store_name": "s", "partner_id": k, "status": "active"} for k in ids],
+        "order_facts": [{"order_id": k, "store_id": k, "order_date": day, "state": "delivered" if k % 2 else "failed", "created_ts": when, "updated_ts": when} for k in ids],
+        "order_money": [{"order_id": k, "order_date": day} for k in ids],
+        "order_details": [{"order_id": k, "is_bad": True} for k in ids],
+    }
+    for name in ("stores", "order_facts", "order_money", "order_details", "basket_items", "redemptions", "store_days", "availability_log", "code_labels"):
+        table(spark, name, rows.get(name, [])).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    for preset in ("basic", "extended", "yearly"):
+        out = tmp_path / preset
+        docs = chain_report.chain_report(Tables(spark, str(tmp_path / "in")), preset, str(out))
+        assert {d.partner_id for d in docs.collect()} >= {k for k in ids if k % 2}
+        for name in ("documents", "ledger", "complaints", "cancelled"):
+            assert len(list(out.glob(f"run-*/{name}/**/part-*"))) < 30
